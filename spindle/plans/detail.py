@@ -73,9 +73,17 @@ def flagged_rows(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) ->
     return with_first_flag(matched_rows(distinct_cycles(cycles), tenants, machines))
 
 
-def ordered_rows(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) -> DataFrame:
-    """Distinct detail rows with report order and the first-cycle flag."""
-    return with_first_flag(with_detail_order(matched_rows(cycles, tenants, machines)))
+def ordered_rows(
+    cycles: DataFrame, tenants: DataFrame, machines: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
+    """Distinct detail rows with report order and the first-cycle flag.
+
+    With ``days``, only those tenant-days are built (a semi-join before any shuffle).
+    """
+    rows = matched_rows(cycles, tenants, machines)
+    if days is not None:
+        rows = rows.join(days.select("ent_id", "report_date"), on=["ent_id", "report_date"], how="left_semi")
+    return with_first_flag(with_detail_order(rows))
 
 
 def cycle_detail(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) -> DataFrame:
@@ -104,9 +112,10 @@ def detail_report(
     machines: DataFrame,
     ref_codes: DataFrame | None = None,
     k: float | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
-    """The full detail sheet for all tenants and days: statistics, outliers, bands, stripes."""
-    rows = ordered_rows(cycles, tenants, machines)
+    """The full detail sheet for all tenants and days (or just ``days``)."""
+    rows = ordered_rows(cycles, tenants, machines, days)
     return statistics_for(rows, ref_codes, k).select(*DETAIL_REPORT_COLUMNS)
 
 
@@ -151,8 +160,5 @@ def refreshed_detail(
     The touched days are found first and the cycles restricted to them before
     any ordering or statistics, so untouched days cost one narrow scan only.
     """
-    rows = matched_rows(cycles, tenants, machines)
-    touched = affected_days(rows, after_seq)
-    rows = rows.join(touched, on=["ent_id", "report_date"], how="left_semi")
-    ordered = with_first_flag(with_detail_order(rows))
-    return statistics_for(ordered, ref_codes).select(*DETAIL_REPORT_COLUMNS)
+    touched = affected_days(matched_rows(cycles, tenants, machines), after_seq)
+    return detail_report(cycles, tenants, machines, ref_codes, days=touched)
