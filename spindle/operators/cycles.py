@@ -45,7 +45,7 @@ def join_machine(cycles: DataFrame, machines: DataFrame) -> DataFrame:
 def tenant_semi_join(cycles: DataFrame, tenants: DataFrame, ent_id: int) -> DataFrame:
     """Cycles carrying the code of tenant ``ent_id``; each cycle at most once."""
     codes = tenants.where(F.col("ent_id") == F.lit(ent_id)).select("ent_code")
-    return cycles.join(codes, on="ent_code", how="left_semi")
+    return cycles.join(codes, on="ent_code", how="left_semi").select(*cycles.columns)
 
 
 def day_cycles(cycles: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -20,13 +20,17 @@ SUMMARY_ORDER = ["machine_no", "machine_name", "work_start", "mkey", "lot"]
 
 
 def detail_slices() -> list:
-    """Slices of a tenant-day: one machine number and label during one hour of start."""
-    return [F.col("machine_no"), F.col("mid"), F.hour("start_ts")]
+    """Slices of a tenant-day: one machine number and label during one clock hour of start."""
+    return [F.col("machine_no"), F.col("mid"), F.date_trunc("hour", F.col("start_ts"))]
 
 
 def summary_slices() -> list:
-    """Slices of a summary tenant-day: one machine number and name during one hour."""
-    return [F.col("machine_no"), F.col("machine_name"), F.hour("work_start")]
+    """Slices of a summary tenant-day: one machine number and name during one clock hour.
+
+    Work may start after midnight of the report day (night shifts), so the slice
+    is the truncated timestamp, not the hour of the day.
+    """
+    return [F.col("machine_no"), F.col("machine_name"), F.date_trunc("hour", F.col("work_start"))]
 
 
 def with_detail_order(rows: DataFrame, drop_repeats: bool = True) -> DataFrame:
