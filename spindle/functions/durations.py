@@ -12,12 +12,18 @@ def round_half_away(value: Column) -> Column:
     return F.round(value, 0).cast("bigint")
 
 
+def _floor_div(x: Column, d: int) -> Column:
+    """Exact floor division of a long by a positive constant, in long arithmetic."""
+    return ((x - F.pmod(x, F.lit(d))) / d).cast("bigint")
+
+
 def ms_to_seconds(ms: Column) -> Column:
     """Milliseconds to whole seconds, rounded half away from zero (1499 -> 1, -2500 -> -3).
 
-    The division is exact decimal arithmetic, so no binary fraction decides a tie.
+    Integer arithmetic only: no binary fraction decides a tie, and no decimal
+    object is created per row.
     """
-    return round_half_away(ms / F.lit(1000).cast("decimal(4,0)"))
+    return F.when(ms >= 0, _floor_div(ms + 500, 1000)).otherwise(-_floor_div(500 - ms, 1000))
 
 
 def wait_seconds(period_ms: Column, active_ms: Column) -> Column:
@@ -30,15 +36,22 @@ def cycle_seconds(period_ms: Column, idle_ms: Column) -> Column:
     return ms_to_seconds(period_ms + idle_ms)
 
 
+def _two_digits(value: Column) -> Column:
+    return F.lpad(value.cast("string"), 2, "0")
+
+
 def seconds_to_hms(seconds: Column) -> Column:
     """Whole seconds as ``[-]HH:MM:SS`` text with unbounded hours (90061 -> 25:01:01)."""
     magnitude = F.abs(seconds)
-    text = F.format_string(
-        "%s%02d:%02d:%02d",
+    hours = _floor_div(magnitude, 3600)
+    hours_text = F.when(hours < 10, F.concat(F.lit("0"), hours.cast("string"))).otherwise(hours.cast("string"))
+    text = F.concat(
         F.when(seconds < 0, F.lit("-")).otherwise(F.lit("")),
-        F.floor(magnitude / 3600),
-        F.floor(magnitude % 3600 / 60),
-        magnitude % 60,
+        hours_text,
+        F.lit(":"),
+        _two_digits(_floor_div(magnitude % 3600, 60)),
+        F.lit(":"),
+        _two_digits(magnitude % 60),
     )
     return F.when(seconds.isNotNull(), text)
 
@@ -52,8 +65,8 @@ def humanize_seconds(seconds: Column, units: tuple[str, str, str] = KOREAN_UNITS
 
     Zero gives the empty string; negative or NULL input gives NULL.
     """
-    hours = F.floor(seconds / 3600)
-    minutes = F.floor(seconds % 3600 / 60)
+    hours = _floor_div(seconds, 3600)
+    minutes = _floor_div(seconds % 3600, 60)
     rest = seconds % 60
     parts = [
         F.when(part > 0, F.concat(part.cast("string"), F.lit(unit)))

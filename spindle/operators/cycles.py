@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.durations import cycle_seconds, ms_to_seconds, seconds_to_hms, wait_seconds
 from spindle.functions.numbers import lenient_decimal
+from spindle.operators.joins import join_derived
 
 DAY = ["ent_id", "report_date"]
 
@@ -64,50 +65,57 @@ def first_seq(day_rows: DataFrame) -> DataFrame:
     )
 
 
-def detail_columns(rows: DataFrame) -> DataFrame:
-    """Rounded durations and the numeric machine number of matched cycles."""
+DURATION_COLUMNS = ["period_s", "active_s", "idle_hms", "wait_s", "cycle_s", "idle_s"]
+
+
+def with_durations(rows: DataFrame) -> DataFrame:
+    """Rounded durations of matched cycles: seconds, wait, cycle time and changeover text.
+
+    Applied after the plan's shuffles where possible, so this per-row work runs
+    spread over the reduce side rather than in the scan stage.
+    """
     return rows.select(
-        "report_date",
-        "seq",
-        "ent_id",
-        "mkey",
-        "lot",
-        "ent_code",
-        "ent_name",
-        lenient_decimal(F.col("machine_no")).alias("machine_no"),
-        "mid",
-        "program",
-        "plan_qty",
-        "part_no",
-        "start_ts",
-        "end_ts",
+        *[c for c in rows.columns if c not in DURATION_COLUMNS],
         ms_to_seconds(F.col("period_ms")).alias("period_s"),
         ms_to_seconds(F.col("active_ms")).alias("active_s"),
         seconds_to_hms(ms_to_seconds(F.col("idle_ms"))).alias("idle_hms"),
         wait_seconds(F.col("period_ms"), F.col("active_ms")).alias("wait_s"),
         cycle_seconds(F.col("period_ms"), F.col("idle_ms")).alias("cycle_s"),
         ms_to_seconds(F.col("idle_ms")).alias("idle_s"),
-        "period_ms",
-        "active_ms",
     )
 
 
+def numbered_machines(machines: DataFrame) -> DataFrame:
+    """Registered machines with the machine number read as a whole decimal, once per machine."""
+    return machines.select("mkey", lenient_decimal(F.col("machine_no")).alias("machine_no"))
+
+
 def matched_rows(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) -> DataFrame:
-    """Cycles joined to their tenants and registered machines, with report columns.
+    """Cycles joined to their tenants and registered machines, with the report day.
 
-    Repeated log rows are still present; callers drop them where it costs least.
+    ``machine_no`` is the numeric machine number; durations are still in
+    milliseconds (see :func:`with_durations`). Repeated log rows are still
+    present; callers drop them where it costs least.
     """
-    return detail_columns(with_report_date(join_machine(join_tenant(cycles, tenants), machines)))
+    joined = join_machine(join_tenant(cycles, tenants), numbered_machines(machines))
+    return with_report_date(joined)
+
+
+def first_seqs(rows: DataFrame) -> DataFrame:
+    """Lowest ``seq`` per machine and tenant-day; repeated log rows do not change it."""
+    return rows.groupBy(*DAY, "mkey").agg(F.min("seq").alias("_first_seq"))
 
 
-def with_first_flag(rows: DataFrame) -> DataFrame:
+def with_first_flag(rows: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """``is_first``: the row is its machine's lowest ``seq`` in the tenant-day.
 
     Computed as an aggregate joined back rather than a window, so a machine-day
-    of any size is reduced map-side to one row before it moves.
+    of any size is reduced map-side to one row before it moves. ``firsts`` (from
+    :func:`first_seqs`) may come from a narrower branch of the same rows.
     """
-    firsts = rows.groupBy(*DAY, "mkey").agg(F.min("seq").alias("_first_seq"))
-    return rows.join(firsts, on=[*DAY, "mkey"], how="inner").withColumn(
+    if firsts is None:
+        firsts = first_seqs(rows)
+    return join_derived(rows, firsts, on=[*DAY, "mkey"], how="inner").withColumn(
         "is_first", F.col("seq") == F.col("_first_seq")
     ).drop("_first_seq")
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.operators.cycles import DAY
+from spindle.operators.joins import join_derived
 
 LOT = [*DAY, "lot"]
 QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -62,16 +63,18 @@ def lot_statistics(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_lot_statistics(rows: DataFrame, k: Column) -> DataFrame:
+def with_lot_statistics(rows: DataFrame, k: Column, sample: DataFrame | None = None) -> DataFrame:
     """Rows with their lot's statistics, interquartile range, upper fence and outlier mark.
 
     ``k`` is the fence multiplier; ``idle_fence = q3 + k * (q3 - q1)``. A row is an
     outlier when ``idle_s`` is strictly above a fence that is above 0; the mark is
     never NULL. First rows and rows without a lot get NULL statistics.
+    ``sample`` (distinct flagged rows) feeds the statistics when the rows
+    themselves come from a costlier branch; it defaults to ``rows``.
     """
-    stats = lot_statistics(rows).drop("n_values")
+    stats = lot_statistics(rows if sample is None else sample).drop("n_values")
     eligible = ~F.col("is_first") & F.col("lot").isNotNull()
-    joined = rows.join(stats, on=LOT, how="left")
+    joined = join_derived(rows, stats, on=LOT, how="left")
     masked = [F.when(eligible, F.col(c)).alias(c) for c in ["idle_mean", "idle_median", "idle_std",
                                                              "idle_min", "idle_q1", "idle_q2",
                                                              "idle_q3", "idle_max"]]

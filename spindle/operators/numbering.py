@@ -10,13 +10,15 @@ label and hour of start). Then:
 1. One hash exchange on ``(group, slice)``; a window numbers rows inside each slice.
 2. One row per ``(group, slice)`` with its row count and run counts gives
    offsets through a running sum over the slices of a group.
-3. Offsets are joined back on ``(group, slice)``: the big side is already
-   partitioned on those keys, so only the small slice table moves.
+3. Offsets are joined back on ``(group, slice)``. The slice table is
+   materialised and broadcast when its size allows; otherwise the big side is
+   already partitioned on those keys and only the slice table moves.
 
 Slices are plain functions of each row, so every branch of a plan assigns the
-same slice to a row and recomputation after a lost executor is exact. Exact
-repeats can be dropped on the way (``distinct_on``): they share every key, land
-in the same partition, and need no shuffle of their own.
+same slice to a row and recomputation after a lost executor is exact. Repeated
+rows can be dropped on the way (``drop_ties``): rows that tie on every order key
+are copies, sit next to each other in the slice's sort, and are skipped by the
+same window pass, without a shuffle or sort of their own.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spindle.operators.joins import join_derived
+
 _LOCAL_ROW = "_local_row"
 _LOCAL_RUN = "_local_run"
 
@@ -57,7 +61,7 @@ def number_rows(
     row_col: str = "row_no",
     run_of: str | None = None,
     run_col: str = "run_no",
-    distinct_on: Sequence[str] | None = None,
+    drop_ties: bool = False,
 ) -> DataFrame:
     """Add ``row_col``: 1, 2, ... within each ``by`` group, ascending on ``order`` (NULLs first).
 
@@ -66,12 +70,10 @@ def number_rows(
     ``slices`` are coarse expressions that never decrease along ``order`` within a
     group (NULL sorts first); rows of one group and slice are numbered together.
     With ``run_of``, ``run_col`` numbers maximal runs of equal ``run_of`` values
-    (NULLs equal to each other) in that order, starting at 1. ``distinct_on`` names
-    columns whose repeats are dropped first; it must contain every ``by`` column.
+    (NULLs equal to each other) in that order, starting at 1. With ``drop_ties``,
+    rows tying with the previous row on every order key are taken as copies and
+    dropped.
     """
-    if distinct_on is not None and not set(by) <= set(distinct_on):
-        raise ValueError("distinct_on must include every group column")
-
     # Each slice expression becomes a non-NULL pair (present?, value) that sorts like it.
     with_keys = df
     slice_cols: list[str] = []
@@ -88,23 +90,32 @@ def number_rows(
     if not part_keys:
         raise ValueError("give group columns or slices")
     parted = with_keys.repartition(*part_keys)
-    if distinct_on is not None:
-        parted = parted.dropDuplicates([*distinct_on, *slice_cols])
 
     in_slice = Window.partitionBy(*part_keys).orderBy(*_asc(order))
-    local = parted.withColumn(_LOCAL_ROW, F.row_number().over(in_slice))
+    running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if drop_ties:
+        has_previous = F.lag(F.lit(1)).over(in_slice).isNotNull()
+        repeat = has_previous
+        for name in order:
+            repeat = repeat & F.col(name).eqNullSafe(F.lag(name).over(in_slice))
+        kept = F.when(repeat, F.lit(0)).otherwise(F.lit(1))
+        local = parted.withColumn("_repeat", repeat).withColumn(_LOCAL_ROW, F.sum(kept).over(running))
+    else:
+        local = parted.withColumn(_LOCAL_ROW, F.row_number().over(in_slice))
     slice_aggs = [F.count(F.lit(1)).alias("_rows")]
     if run_of is not None:
+        # Copies carry the value of the row they repeat, so they never start a run.
         step = F.when(F.col(_LOCAL_ROW) == 1, F.lit(0)).when(
             ~F.col(run_of).eqNullSafe(F.lag(run_of).over(in_slice)), F.lit(1)
         ).otherwise(F.lit(0))
-        running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = local.withColumn(_LOCAL_RUN, 1 + F.sum(step).over(running))
         slice_aggs += [
             F.max(_LOCAL_RUN).alias("_runs"),
             F.min_by(run_of, _LOCAL_ROW).alias("_first_value"),
             F.max_by(run_of, _LOCAL_ROW).alias("_last_value"),
         ]
+    if drop_ties:
+        local = local.where(~F.col("_repeat")).drop("_repeat")
 
     # One row per (group, slice): small next to the rows themselves.
     slice_table = local.groupBy(*part_keys).agg(*slice_aggs)
@@ -124,7 +135,7 @@ def number_rows(
         offset_cols.append("_run_offset")
     offsets = offsets.select(*part_keys, *offset_cols)
 
-    out = local.join(offsets, on=part_keys, how="inner")
+    out = join_derived(local, offsets, on=part_keys, how="inner")
     out = out.withColumn(row_col, (F.col("_row_offset") + F.col(_LOCAL_ROW)).cast("int"))
     if run_of is not None:
         out = out.withColumn(run_col, (F.col("_run_offset") + F.col(_LOCAL_RUN)).cast("int"))

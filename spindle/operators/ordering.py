@@ -41,7 +41,6 @@ def with_detail_order(rows: DataFrame, drop_repeats: bool = True) -> DataFrame:
     alternates with it. With ``drop_repeats`` the repeated log rows of one cycle
     are dropped inside the same exchange.
     """
-    distinct_on = [*DAY, *DETAIL_ORDER] if drop_repeats else None
     numbered = number_rows(
         rows,
         by=DAY,
@@ -49,7 +48,7 @@ def with_detail_order(rows: DataFrame, drop_repeats: bool = True) -> DataFrame:
         slices=detail_slices(),
         run_of="lot",
         run_col="lot_run",
-        distinct_on=distinct_on,
+        drop_ties=drop_repeats,
     )
     return numbered.withColumn("lot_band", F.col("lot_run") % 2).withColumn(
         "is_striped", F.col("row_no") % 2 == 1

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindle.functions.durations import ms_to_seconds
 from spindle.operators.codes import report_config
-from spindle.operators.cycles import distinct_cycles, matched_rows, with_first_flag
+from spindle.operators.cycles import distinct_cycles, first_seqs, matched_rows, with_durations, with_first_flag
 from spindle.operators.lot_stats import STAT_COLUMNS, with_lot_statistics
 from spindle.operators.ordering import with_detail_order
 
@@ -68,9 +69,25 @@ DETAIL_VIEW_COLUMNS = [
 ]
 
 
+SAMPLE_COLUMNS = ["ent_id", "report_date", "mkey", "lot", "seq", "idle_ms"]
+
+
 def flagged_rows(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) -> DataFrame:
-    """Distinct detail rows with the first-cycle flag, in no particular order."""
-    return with_first_flag(matched_rows(distinct_cycles(cycles), tenants, machines))
+    """Distinct detail rows with the first-cycle flag, in no particular order.
+
+    The lowest ``seq`` per machine-day is taken from the undeduplicated rows, whose
+    repeats cannot change a minimum, so it needs no shuffle of whole rows.
+    """
+    firsts = first_seqs(matched_rows(cycles, tenants, machines))
+    rows = with_first_flag(matched_rows(distinct_cycles(cycles), tenants, machines), firsts)
+    return with_durations(rows)
+
+
+def _matched(cycles: DataFrame, tenants: DataFrame, machines: DataFrame, days: DataFrame | None) -> DataFrame:
+    rows = matched_rows(cycles, tenants, machines)
+    if days is not None:
+        rows = rows.join(days.select("ent_id", "report_date"), on=["ent_id", "report_date"], how="left_semi")
+    return rows
 
 
 def ordered_rows(
@@ -80,10 +97,8 @@ def ordered_rows(
 
     With ``days``, only those tenant-days are built (a semi-join before any shuffle).
     """
-    rows = matched_rows(cycles, tenants, machines)
-    if days is not None:
-        rows = rows.join(days.select("ent_id", "report_date"), on=["ent_id", "report_date"], how="left_semi")
-    return with_first_flag(with_detail_order(rows))
+    rows = _matched(cycles, tenants, machines, days)
+    return with_durations(with_first_flag(with_detail_order(rows), first_seqs(rows)))
 
 
 def cycle_detail(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) -> DataFrame:
@@ -97,13 +112,18 @@ def with_config_multiplier(rows: DataFrame, ref_codes: DataFrame, name: str = "_
     return rows.crossJoin(F.broadcast(k))
 
 
-def statistics_for(rows: DataFrame, ref_codes: DataFrame | None = None, k: float | None = None) -> DataFrame:
+def statistics_for(
+    rows: DataFrame,
+    ref_codes: DataFrame | None = None,
+    k: float | None = None,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """Lot statistics with ``k`` given explicitly or read from the code table."""
     if k is not None:
-        return with_lot_statistics(rows, F.lit(float(k)))
+        return with_lot_statistics(rows, F.lit(float(k)), sample)
     if ref_codes is None:
         raise ValueError("give the code table or an explicit fence multiplier")
-    return with_lot_statistics(with_config_multiplier(rows, ref_codes), F.col("_k")).drop("_k")
+    return with_lot_statistics(with_config_multiplier(rows, ref_codes), F.col("_k"), sample).drop("_k")
 
 
 def detail_report(
@@ -114,9 +134,18 @@ def detail_report(
     k: float | None = None,
     days: DataFrame | None = None,
 ) -> DataFrame:
-    """The full detail sheet for all tenants and days (or just ``days``)."""
-    rows = ordered_rows(cycles, tenants, machines, days)
-    return statistics_for(rows, ref_codes, k).select(*DETAIL_REPORT_COLUMNS)
+    """The full detail sheet for all tenants and days (or just ``days``).
+
+    Whole rows are shuffled once, for report order; the first-cycle and lot
+    statistics come from narrow branches (a minimum over the raw rows, and the
+    changeover sample de-duplicated on ``(ent_id, seq)``) and are joined back.
+    """
+    rows = _matched(cycles, tenants, machines, days)
+    firsts = first_seqs(rows)
+    ordered = with_durations(with_first_flag(with_detail_order(rows), firsts))
+    narrow = rows.select(*SAMPLE_COLUMNS).dropDuplicates(["ent_id", "seq"])
+    sample = with_first_flag(narrow, firsts).withColumn("idle_s", ms_to_seconds(F.col("idle_ms")))
+    return statistics_for(ordered, ref_codes, k, sample).select(*DETAIL_REPORT_COLUMNS)
 
 
 def lot_statistics_rows(
