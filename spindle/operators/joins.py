@@ -2,10 +2,18 @@
 
 Per-group results (first cycles per machine-day, statistics per lot-day, slice
 offsets) are joined back to the rows they summarise. Their size grows with the
-number of groups, not with the rows, but it is not bounded in advance. The
-derived table is therefore materialised once in the session's checkpoint folder
-(cutting its lineage, so it is never recomputed), counted, and broadcast only
-when its row count is within a bound; beyond it the join shuffles both sides.
+number of groups, not with the rows, and is not bounded in advance, so they are
+never broadcast on trust:
+
+* With adaptive execution on (the recommended setting), the derived table is a
+  shallow shuffle stage that finishes before the deep stages of the rows it
+  joins. Spark measures its real size and turns the join into a broadcast when
+  it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, before the large
+  side's exchange runs; above the threshold the join stays a shuffle join with
+  skew splitting.
+* With adaptive execution off, the derived table is materialised once in the
+  checkpoint folder, counted, and broadcast only when its row count is within
+  ``spindle.broadcast.maxRows``; otherwise both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -45,7 +53,18 @@ def join_derived(
     on: Sequence[str] | Column | list[Column],
     how: str = "inner",
     max_rows: int | None = None,
+    materialised: bool = False,
 ) -> DataFrame:
-    """Join ``big`` with a derived per-group table, broadcasting it only under the row bound."""
+    """Join ``big`` with a derived per-group table, broadcasting it only when it is measured small.
+
+    ``materialised`` forces the checkpoint-and-count path even under adaptive
+    execution; use it when Spark cannot estimate the derived table's size from
+    its plan (aggregates with large intermediate buffers, such as exact
+    percentiles), which would otherwise leave a shuffle of the large side.
+    """
+    spark = big.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    if adaptive and not materialised and max_rows is None:
+        return big.join(derived, on=on, how=how)
     stored, small = sized(derived, max_rows)
     return big.join(F.broadcast(stored) if small else stored, on=on, how=how)

@@ -74,7 +74,7 @@ def with_lot_statistics(rows: DataFrame, k: Column, sample: DataFrame | None = N
     """
     stats = lot_statistics(rows if sample is None else sample).drop("n_values")
     eligible = ~F.col("is_first") & F.col("lot").isNotNull()
-    joined = join_derived(rows, stats, on=LOT, how="left")
+    joined = join_derived(rows, stats, on=LOT, how="left", materialised=True)
     masked = [F.when(eligible, F.col(c)).alias(c) for c in ["idle_mean", "idle_median", "idle_std",
                                                              "idle_min", "idle_q1", "idle_q2",
                                                              "idle_q3", "idle_max"]]
