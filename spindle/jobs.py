@@ -396,7 +396,7 @@ def recipient_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenant_report(spark: SparkSession, root: str) -> DataFrame:
-    """Judge, export and queue every per-tenant request; returns the status table."""
+    """Assess, export and queue every per-tenant request; returns the status table."""
     out = new_work_dir(spark, "tenant-report")
     t = _tables(spark, root)
     return runs.run_tenant_reports(spark, t.report_requests, _inputs(spark, root), out, GREETING).select(
@@ -405,7 +405,7 @@ def tenant_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Fan out every daily trigger, judge, export and queue each subscriber's report."""
+    """Fan out every daily trigger, assess, export and queue each subscriber's report."""
     out = new_work_dir(spark, "daily-run")
     t = _tables(spark, root)
     return runs.run_daily_reports(spark, t.report_runs, _inputs(spark, root), out, GREETING).select(

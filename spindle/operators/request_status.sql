@@ -67,7 +67,7 @@ reqs AS (
     FROM decoded
 ),
 brk AS (SELECT ent_id, count(*) AS n FROM worktimes WHERE type_cd = 'BRK' GROUP BY ent_id),
-judged AS (
+assessed AS (
     SELECT q.*, t.ent_name,
            CASE WHEN q.recv_email_addr IS NOT NULL THEN q.recv_email_addr ELSE r.registered END AS recipients,
            CASE WHEN NOT q.is_valid THEN 'bad_request'
@@ -87,6 +87,6 @@ status AS (
            CASE WHEN status = 'ready' THEN s_rows END AS summary_rows,
            CASE WHEN status = 'ready' THEN d_rows END AS detail_rows,
            CASE WHEN status = 'ready' THEN b_rows END AS break_rows
-    FROM judged
+    FROM assessed
 )
 SELECT message_id, status, code FROM status

@@ -1,4 +1,4 @@
--- Every run paired with every subscriber and judged, plus undecodable runs.
+-- Every run paired with every subscriber and assessed, plus undecodable runs.
 WITH
 c AS (SELECT DISTINCT * FROM cycles),
 m AS (
@@ -76,7 +76,7 @@ pairs AS (
     FROM resolved r CROSS JOIN subs s
 ),
 brk AS (SELECT ent_id, count(*) AS n FROM worktimes WHERE type_cd = 'BRK' GROUP BY ent_id),
-judged AS (
+assessed AS (
     SELECT q.*, t.ent_name,
            CASE WHEN q.recv_email_addr IS NOT NULL THEN q.recv_email_addr ELSE r.registered END AS recipients,
            CASE WHEN NOT q.is_valid THEN 'bad_request'
@@ -96,7 +96,7 @@ status AS (
            CASE WHEN status = 'ready' THEN s_rows END AS summary_rows,
            CASE WHEN status = 'ready' THEN d_rows END AS detail_rows,
            CASE WHEN status = 'ready' THEN b_rows END AS break_rows
-    FROM judged
+    FROM assessed
 )
 SELECT message_id, ent_id, report_date, status, code, summary_rows, detail_rows, break_rows FROM status
 UNION ALL

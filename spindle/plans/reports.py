@@ -1,7 +1,7 @@
 """Request handling for whole tables of requests and daily runs.
 
-``tenant_report_status`` judges every per-tenant request; ``daily_run_status``
-fans each daily trigger out to every subscriber and judges each pair the same
+``tenant_report_status`` assesses every per-tenant request; ``daily_run_status``
+fans each daily trigger out to every subscriber and assesses each pair the same
 way. Only the tenant-days that are asked for are counted, so the work grows with
 the requests, not with the whole history.
 """
@@ -59,17 +59,17 @@ def asked_days(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("ent_id").isNotNull() & F.col("report_date").isNotNull()).select(*DAY).distinct()
 
 
-def judge(requests: DataFrame, inputs: ReportInputs) -> DataFrame:
+def assess(requests: DataFrame, inputs: ReportInputs) -> DataFrame:
     """Status, code and, for ready requests, the row counts of the three sheets."""
     days = asked_days(requests)
     detail = detail_counts(inputs.cycles, inputs.tenants, inputs.machines, days)
     availability = report_availability(inputs.lot_reports, detail, days)
-    judged = classify(requests, inputs.tenants, inputs.ref_codes, availability)
+    assessed = classify(requests, inputs.tenants, inputs.ref_codes, availability)
     breaks = break_rows(inputs.worktimes).groupBy("ent_id").agg(F.count(F.lit(1)).alias("_breaks"))
-    judged = judged.join(breaks, on="ent_id", how="left")
+    assessed = assessed.join(breaks, on="ent_id", how="left")
     ready = F.col("status") == "ready"
     return (
-        judged.withColumn("summary_rows", F.when(ready, F.col("summary_rows")))
+        assessed.withColumn("summary_rows", F.when(ready, F.col("summary_rows")))
         .withColumn("detail_rows", F.when(ready, F.col("detail_rows")))
         .withColumn("break_rows", F.when(ready, F.coalesce(F.col("_breaks"), F.lit(0))))
         .drop("_breaks")
@@ -79,19 +79,19 @@ def judge(requests: DataFrame, inputs: ReportInputs) -> DataFrame:
 def tenant_report_status(report_requests: DataFrame, inputs: ReportInputs) -> DataFrame:
     """One status row per distinct per-tenant request message."""
     requests = with_request_date(decode_requests(report_requests))
-    return judge(requests, inputs).select(*REQUEST_STATUS_COLUMNS)
+    return assess(requests, inputs).select(*REQUEST_STATUS_COLUMNS)
 
 
 def daily_run_status(report_runs: DataFrame, inputs: ReportInputs, with_recipients: bool = False) -> DataFrame:
     """One row per (run message, subscriber), plus one row per undecodable run (code 400).
 
-    Each pair is judged as a request for the run's resolved date with the run's
+    Each pair is assessed as a request for the run's resolved date with the run's
     override address; ``with_recipients`` keeps the chosen recipient list.
     """
     columns = REQUEST_STATUS_COLUMNS if with_recipients else RUN_STATUS_COLUMNS
     decoded = decode_runs(report_runs)
     pairs = fan_out(decoded, inputs.ref_codes).withColumn("is_valid", F.lit(True))
-    judged = judge(pairs, inputs).select(*columns)
+    assessed = assess(pairs, inputs).select(*columns)
     bad = decoded.where(~F.col("is_valid")).select(
         "message_id",
         F.lit(None).cast("bigint").alias("ent_id"),
@@ -103,7 +103,7 @@ def daily_run_status(report_runs: DataFrame, inputs: ReportInputs, with_recipien
         F.lit(None).cast("bigint").alias("detail_rows"),
         F.lit(None).cast("bigint").alias("break_rows"),
     )
-    return judged.unionByName(bad)
+    return assessed.unionByName(bad)
 
 
 def ready_rows(status: DataFrame) -> DataFrame:
