@@ -184,8 +184,8 @@ def approx_lot_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_changeover_outliers(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    rows = detail_plan.with_config_multiplier(_flagged(spark, root), t.ref_codes)
-    return lot_stats.approximate_outliers(rows, F.col("_k")).select("ent_id", "seq", "report_date", "lot", "idle_s")
+    k = detail_plan.config_multiplier(t.ref_codes)
+    return lot_stats.approximate_outliers(_flagged(spark, root), k).select("ent_id", "seq", "report_date", "lot", "idle_s")
 
 
 # -- scalar functions over cycles and machines ----------------------------------
@@ -441,8 +441,8 @@ def late_cycle_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     t = _tables(spark, root)
     c = t.cycles
-    last_day = c.agg(F.max(F.to_date("start_ts")).alias("d"))
-    position = c.join(last_day, F.to_date(c["start_ts"]) < last_day["d"]).agg(F.max("seq")).first()[0]
+    last_day = c.agg(F.max(F.to_date("start_ts"))).first()[0]
+    position = c.where(F.to_date("start_ts") < F.lit(last_day)).agg(F.max("seq")).first()[0]
     out = new_work_dir(spark, "detail-refresh")
     detail = detail_plan.refreshed_detail(c, t.tenants, t.machines, t.ref_codes, position or 0)
     write_partitioned(detail, out)

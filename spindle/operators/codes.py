@@ -43,6 +43,12 @@ def report_config(ref_codes: DataFrame) -> DataFrame:
     )
 
 
+def config_values(ref_codes: DataFrame) -> tuple[float | None, str]:
+    """``(k, footer)`` as plain values: the one row of :func:`report_config`."""
+    row = report_config(ref_codes).first()
+    return row["k"], row["footer"]
+
+
 def recipient_entries(ref_codes: DataFrame) -> DataFrame:
     """Recipient rows of subscribed tenants, with the tenant id read from ``cd``."""
     return ref_codes.where(

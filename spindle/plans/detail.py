@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.functions.durations import ms_to_seconds
-from spindle.operators.codes import report_config
+from spindle.operators.codes import config_values
 from spindle.operators.cycles import distinct_cycles, first_seqs, matched_rows, with_durations, with_first_flag
 from spindle.operators.lot_stats import STAT_COLUMNS, with_lot_statistics
 from spindle.operators.ordering import with_detail_order
@@ -106,10 +106,10 @@ def cycle_detail(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) ->
     return ordered_rows(cycles, tenants, machines).select(*CYCLE_DETAIL_COLUMNS, "row_no")
 
 
-def with_config_multiplier(rows: DataFrame, ref_codes: DataFrame, name: str = "_k") -> DataFrame:
-    """Attach the fence multiplier from the code table (a single broadcast row)."""
-    k = report_config(ref_codes).select(F.col("k").alias(name))
-    return rows.crossJoin(F.broadcast(k))
+def config_multiplier(ref_codes: DataFrame) -> Column:
+    """The fence multiplier from the code table as a literal (NULL when the table has none)."""
+    k, _ = config_values(ref_codes)
+    return F.lit(k).cast("double")
 
 
 def statistics_for(
@@ -123,7 +123,7 @@ def statistics_for(
         return with_lot_statistics(rows, F.lit(float(k)), sample)
     if ref_codes is None:
         raise ValueError("give the code table or an explicit fence multiplier")
-    return with_lot_statistics(with_config_multiplier(rows, ref_codes), F.col("_k"), sample).drop("_k")
+    return with_lot_statistics(rows, config_multiplier(ref_codes), sample)
 
 
 def detail_report(

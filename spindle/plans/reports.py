@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spindle.functions.mail import attachment_name, mail_body, mail_subject, split_recipients, DEFAULT_GREETING
 from spindle.operators.availability import detail_counts, report_availability
 from spindle.operators.breaks import break_rows, break_schedule, break_sheet
-from spindle.operators.codes import report_config
+from spindle.operators.codes import config_values
 from spindle.operators.requests import classify, decode_requests, decode_runs, fan_out, with_request_date
 from spindle.operators.summary import summary_report
 from spindle.plans.detail import detail_report
@@ -125,9 +125,9 @@ def mail_outbox(
     ready: DataFrame, tenants: DataFrame, ref_codes: DataFrame, greeting: str = DEFAULT_GREETING
 ) -> DataFrame:
     """One outbox row per ready request: recipients, subject, body and attachment name."""
-    footer = report_config(ref_codes).select("footer")
+    _, footer = config_values(ref_codes)
     names = tenants.select("ent_id", "ent_name")
-    rows = ready.join(names, on="ent_id", how="left").crossJoin(F.broadcast(footer))
+    rows = ready.join(names, on="ent_id", how="left")
     file_name = attachment_name(F.col("ent_name"), F.col("report_date"))
     return rows.select(
         "message_id",
@@ -136,6 +136,6 @@ def mail_outbox(
         split_recipients(F.col("recipients")).alias("recipients"),
         mail_subject(F.col("ent_name"), F.col("report_date")).alias("subject"),
         file_name.alias("file_name"),
-        mail_body(file_name, F.col("footer"), greeting).alias("body"),
+        mail_body(file_name, F.lit(footer), greeting).alias("body"),
         file_name.alias("attachment"),
     )
