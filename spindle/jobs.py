@@ -178,6 +178,19 @@ def changeover_outliers(spark: SparkSession, root: str) -> DataFrame:
     return detail_plan.changeover_outliers(_stats(spark, root))
 
 
+def lot_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (tenant-day, lot) changeover sample: size, mean, deviation, quantiles and fence."""
+    t = _tables(spark, root)
+    k = detail_plan.config_multiplier(t.ref_codes)
+    stats = lot_stats.lot_statistics(_flagged(spark, root))
+    return _round_std(stats.select(
+        *lot_stats.LOT, "n_values", "idle_mean", "idle_median", "idle_std", "idle_min", "idle_q1", "idle_q2",
+        "idle_q3", "idle_max",
+        (F.col("idle_q3") - F.col("idle_q1")).alias("idle_iqr"),
+        (F.col("idle_q3") + k * (F.col("idle_q3") - F.col("idle_q1"))).alias("idle_fence"),
+    ))
+
+
 def approx_lot_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return lot_stats.approximate_quartiles(_flagged(spark, root))
 
