@@ -45,14 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     When neither is set, a new private folder is made and registered as the
     checkpoint folder, which is only suitable for single-machine runs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="spindle-")
         log.warning("spark.checkpoint.dir is unset; using private folder %s", root)
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
