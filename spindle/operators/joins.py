@@ -11,8 +11,8 @@ never broadcast on trust:
   it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, before the large
   side's exchange runs; above the threshold the join stays a shuffle join with
   skew splitting.
-* With adaptive execution off, the derived table is materialised once in the
-  checkpoint folder, counted, and broadcast only when its row count is within
+* With adaptive execution off, the derived table is written once as a table in
+  the checkpoint folder, counted, and broadcast only when its row count is within
   ``spindle.broadcast.maxRows``; otherwise both sides are shuffled.
 """
 
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindle.session import checkpoint_root
+from spindle.session import new_work_dir
 
 #: Session setting for the largest derived table that may be broadcast, in rows.
 MAX_ROWS_CONF = "spindle.broadcast.maxRows"
@@ -31,9 +31,15 @@ DEFAULT_MAX_ROWS = 2_000_000
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table below the checkpoint folder and return a DataFrame reading it.
+
+    A written table (rather than ``DataFrame.checkpoint``) gives a fresh relation,
+    so the result can be joined back into plans that still contain its lineage.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "derived")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def max_broadcast_rows(df: DataFrame) -> int:
