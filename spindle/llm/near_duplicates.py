@@ -11,7 +11,8 @@
 
 Defined results: a null text counts as empty; equal texts are always linked, empty ones
 too; a text of one to four words is a single shingle; rows without an id are linked to
-equal texts only; repeated rows count as copies; an empty table gives an empty result.
+equal texts only; repeated rows count as copies; where texts differ under one id, one of
+them is compared; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ BANDS, ROWS = 60, 8
 COMPARED, STEP, TOLERANCE = 128, 32, 1e-6
 #: Nodes that a task compares with each other.
 BLOCK = 2000
+#: Up to so many ids of candidates are sent to all tasks, to fetch their texts without a shuffle.
+BROADCAST_IDS = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -170,7 +173,7 @@ def _least_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     """Links within a group of nodes, or between its two blocks, summed per node."""
-    frame = frame.drop_duplicates("node").sort_values(["side", "node"])
+    frame = frame.drop_duplicates("id").sort_values(["side", "id"])
     sets = [np.frombuffer(s, dtype=np.uint64) for s in frame["shingles"]]
     side = frame["side"].to_numpy()
     same = side.min() == side.max()
@@ -179,8 +182,8 @@ def _compare(frame: pd.DataFrame) -> pd.DataFrame:
         a, b = links(sets, np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max()), same)
     copies = frame["copies"].to_numpy(dtype=float)
     count = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))
-    nodes = frame["node"].to_numpy()
-    return pd.DataFrame({"node": nodes, "near": nodes[_least_linked(len(sets), a, b)], "links": count.astype(np.int64)})
+    ids = frame["id"].to_numpy()
+    return pd.DataFrame({"id": ids, "near": ids[_least_linked(len(sets), a, b)], "links": count.astype(np.int64)})
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,46 +211,45 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
             })
 
     described = written(rows.mapInPandas(describe, f"id {id_type}, node binary, bands array<long>"), "documents")
+    # From here on a node goes by the least id among its copies.
     nodes = described.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
-    banded = nodes.where("id is not null").select("node", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = banded.join(buckets, "band").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+    banded = nodes.where("id is not null").select("id", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
+    edges = banded.join(buckets, "band").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
     candidates = connected_components(spark, edges)
 
     sizes = candidates.groupBy("root").agg(F.count("*").alias("members"))
-    known = candidates.join(sizes, "root").join(nodes.select("node", "id", "copies"), "node")
-    known = written(known, "candidates")
-    groups = known.count() // BLOCK + 1
+    copies = nodes.select("id", "copies")
+    known = written(candidates.join(sizes, "root").join(copies, F.col("id") == F.col("node")).drop("node"), "candidates")
+    n_known = known.count()
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    mixed = F.concat(F.lit("mixed "), F.pmod(F.xxhash64("root"), F.lit(n_known // BLOCK + 1)))
     placed = known.select(
-        F.col("id").alias("known"), "node", "copies", blocks.alias("blocks"),
-        F.when(blocks > 1, F.col("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(groups)).cast("string").cast("binary")).alias("part"),
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
+        F.col("id").alias("known"), "copies", blocks.alias("blocks"),
+        F.when(blocks > 1, F.col("root").cast("string")).otherwise(mixed).alias("part"),
+        F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
     )
 
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["shingles"] = [shingles(t).tobytes() for t in frame.pop("text")]
-            yield frame[[blake2b(s, digest_size=16).digest() == n for s, n in zip(frame["shingles"], frame["node"])]]
+            yield frame.assign(shingles=[shingles(t).tobytes() for t in frame.pop("text")])
 
-    texts = rows.join(placed, F.col("id") == F.col("known")).drop("id", "known")
-    held = texts.select("text", "node", "copies", "blocks", "part", "block").mapInPandas(
-        fetch, "node binary, copies long, blocks int, part binary, block int, shingles binary"
-    )
+    ids = known.select(F.col("id").alias("known"))
+    compared = rows.join(F.broadcast(ids) if n_known <= BROADCAST_IDS else ids, F.col("id") == F.col("known"), "left_semi")
+    held = compared.mapInPandas(fetch, f"id {id_type}, shingles binary").join(placed, F.col("id") == F.col("known"))
     # Each block meets every block of its group, itself included.
     met = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        F.col("block").alias("side"), (F.col("block") == F.col("other")).alias("alone"), "node", "copies", "shingles",
+        F.col("block").alias("side"), (F.col("block") == F.col("other")).alias("alone"), "id", "copies", "shingles",
     )
-    linked = written(met.groupBy("part", "i", "j").applyInPandas(_compare, "node binary, near binary, links long"), "links")
+    linked = written(met.groupBy("part", "i", "j").applyInPandas(_compare, f"id {id_type}, near {id_type}, links long"), "links")
 
-    roots = connected_components(spark, linked.select(F.col("node").alias("a"), F.col("near").alias("b")))
-    counts = linked.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
-    members = described.select("id", "node").join(nodes.select("node", "copies"), "node").join(counts, "node", "left").select(
-        "id", F.coalesce("root", "node").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    roots = connected_components(spark, linked.select(F.col("id").alias("a"), F.col("near").alias("b")))
+    counts = linked.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links")).join(roots, "node", "left")
+    classes = nodes.select("node", "id", "copies").join(counts.withColumnRenamed("node", "known"), F.col("id") == F.col("known"), "left").select(
+        "node", F.coalesce("root", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    least = members.groupBy("class").agg(F.min("id").alias("class_id"))
-    return members.join(least, "class").select(F.col("id").alias(id_col), "class_id", "n_links")
+    return described.select("id", "node").join(classes, "node").select(F.col("id").alias(id_col), "class_id", "n_links")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
