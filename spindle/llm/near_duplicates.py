@@ -255,5 +255,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 def one_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class the one with the least id stays, and rows without an id."""
     classes = near_duplicates(spark, docs, id_col, text_col)
+    out = new_work_dir(spark, "near-duplicate-ids")
     gone = classes.where(f"`{id_col}` != class_id").select(F.col(id_col).alias("near duplicate id"))
-    return docs.join(gone, F.col(id_col) == F.col("near duplicate id"), "left_anti")
+    gone.write.parquet(out)
+    gone = spark.read.schema(gone.schema).parquet(out)
+    few = F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone
+    return docs.join(few, F.col(id_col) == F.col("near duplicate id"), "left_anti")

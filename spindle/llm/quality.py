@@ -188,4 +188,5 @@ def train_on_labels(spark: SparkSession, docs: DataFrame, labels: DataFrame) ->
     """Fit the model on documents (doc_id, text) and their labels (doc_id, quality), without the held-out ids."""
     marks = labels.where(~is_held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    return train(spark, texts.join(marks.where("label is not null"), "id"))
+    # Labels grow with the corpus, so they are matched by a shuffle at every size.
+    return train(spark, texts.join(marks.where("label is not null").hint("merge"), "id"))

@@ -75,6 +75,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     text = F.when(cut.isNull(), F.col(text_col)).otherwise(F.array_join(F.flatten(kept), "\n"))
     removed = F.coalesce(F.aggregate(cut, F.lit(0), lambda n, r: n + r["end"] - r["start"]), F.lit(0)).cast("long")
-    joined = docs.join(cuts, F.col(id_col) == F.col("cut lines id"), "left")
+    # Cuts grow with the corpus, so they are matched by a shuffle at every size.
+    joined = docs.join(cuts.hint("merge"), F.col(id_col) == F.col("cut lines id"), "left")
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, removed.alias("removed_lines"))
