@@ -12,16 +12,19 @@ string; a text shorter than k is hashed whole; equal texts have equal fingerprin
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Length of a k-gram in code points; a power of two.
 GRAM = 16
 #: Neighbouring k-grams of which one is kept; a power of two.
 WINDOW = 32
+#: Rows whose fingerprints are made together.
+SLICE = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = 0xD6E8FEB86659FD93
@@ -73,30 +76,41 @@ def decode(fingerprint: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint), dtype="<u4").reshape(-1, 2)
 
 
-def likeness(left: str, right: str) -> float:
+def likeness(left: np.ndarray, right: np.ndarray) -> float:
     """Share of common hashes, 2|A and B| / (|A| + |B|): about the share of text in common. 1 for two empty texts."""
-    if left == right:
+    a, b = np.unique(left[:, 0]), np.unique(right[:, 0])
+    if not len(a) and not len(b):
         return 1.0
-    a, b = np.unique(decode(left)[:, 0]), np.unique(decode(right)[:, 0])
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 2.0 * common / (len(a) + len(b))
-
-
-def fingerprint_of(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The fingerprint of a text column."""
-
-    @F.pandas_udf("string")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode(winnow(t or "", gram, window)) for t in texts], dtype=object)
-
-    return fingerprint(text)
-
-
-def likeness_of(left: Column, right: Column) -> Column:
-    """The likeness of two fingerprint columns, 0 to 1."""
-
-    @F.pandas_udf("double")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x or "", y or "") for x, y in zip(a, b)], dtype=float)
-
-    return compare(left, right)
+    return 2.0 * len(np.intersect1d(a, b, assume_unique=True)) / (len(a) + len(b))
+
+
+def fingerprint_texts(
+    rows: DataFrame,
+    fingerprints: dict[str, str],
+    likenesses: dict[str, tuple[str, str]] | None = None,
+    *,
+    gram: int = GRAM,
+    window: int = WINDOW,
+) -> DataFrame:
+    """Replace text columns by their fingerprints and by how alike they are.
+
+    ``fingerprints`` names a text column for each new column, ``likenesses`` two text
+    columns. The text columns named are left out of the result, all others are kept. Each
+    text is fingerprinted once, and few rows at a time are held besides Spark's own batch.
+    """
+    likenesses = likenesses or {}
+    texts = list(dict.fromkeys([*fingerprints.values(), *(t for pair in likenesses.values() for t in pair)]))
+    kept = [f for f in rows.schema if f.name not in texts]
+    added = [T.StructField(n, T.StringType()) for n in fingerprints] + [T.StructField(n, T.DoubleType()) for n in likenesses]
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                entries = {t: [winnow(x.as_py() or "", gram, window) for x in part.column(t)] for t in texts}
+                made = [pa.array([encode(e) for e in entries[t]], pa.string()) for t in fingerprints.values()]
+                made += [pa.array(map(likeness, entries[a], entries[b]), pa.float64()) for a, b in likenesses.values()]
+                columns = [part.column(f.name) for f in kept] + made
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in [*kept, *added]])
+
+    return rows.mapInArrow(compute, T.StructType([*kept, *added]))

@@ -30,7 +30,7 @@ SHARE = 1.5
 #: No source, and so no document, is taken more often than this.
 MOST_EPOCHS = 2.0
 #: Documents of a source that one slice holds on average.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 LEAST_QUALITY = 1e-6
 
 
