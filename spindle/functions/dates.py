@@ -14,10 +14,13 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def local_wall_clock(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
     """An instant (``timestamp``) as wall-clock time at ``offset`` (``timestamp_ntz``).
 
-    The instant is first written in the session zone and then moved to the offset,
-    so the result does not depend on the session's time zone.
+    Counted from the epoch, so the session's time zone and its daylight saving don't matter.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit(offset), instant.cast("timestamp_ntz"))
+    sign, hours, minutes = (-1 if offset[0] == "-" else 1), int(offset[1:3]), int(offset[4:6])
+    micros = F.unix_micros(instant) + sign * (hours * 60 + minutes) * 60_000_000
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    none = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, seconds)
 
 
 def local_date(instant: Column, offset: str = LOCAL_OFFSET) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDED_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_PADDED_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -18,8 +18,13 @@ def json_object(data: Column) -> Column:
     """The decoded payload as ``map<string, variant>``, or NULL when it is not a JSON object."""
     raw = F.when(data.rlike(_PADDED_BASE64), F.try_to_binary(data, F.lit("base64")))
     text = raw.cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    return F.try_variant_get(parsed, "$", "map<string,variant>")
+    # The parser stops after the first value. Inside a wrapper with a last member of its own,
+    # anything that follows the payload breaks the wrapper or adds a third member.
+    wrapped = F.concat(F.lit('{"payload":'), text, F.lit(',"payload end":true}'))
+    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(wrapped))
+    members = F.try_variant_get(parsed, "$", "map<string,variant>")
+    whole = (F.size(members) == 2) & members.getItem("payload end").isNotNull()
+    return F.when(whole, F.try_variant_get(members.getItem("payload"), "$", "map<string,variant>"))
 
 
 def string_member(obj: Column, name: str) -> Column:

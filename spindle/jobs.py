@@ -24,7 +24,7 @@ from spindle.plans import reports, runs
 from spindle.plans.export import read_partitioned, write_partitioned
 from spindle.session import new_work_dir
 from spindle.sources.cycle_log import load_cycle_log
-from spindle.sources.tables import ReportTables, table_path
+from spindle.sources.tables import ReportTables, stream_source, table_path
 from spindle.streaming.cycles import stream_cycle_table, stream_detail_table
 from spindle.streaming.messages import stream_requests, stream_runs
 
@@ -387,8 +387,12 @@ def _ready_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mail_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Write one outbox row per deliverable report and read the table back; nothing is sent."""
     t = _tables(spark, root)
-    return reports.mail_outbox(_ready_requests(spark, root), t.tenants, t.ref_codes, GREETING)
+    mails = reports.mail_outbox(_ready_requests(spark, root), t.tenants, t.ref_codes, GREETING)
+    out = new_work_dir(spark, "outbox")
+    mails.write.parquet(out)
+    return spark.read.schema(mails.schema).parquet(out)
 
 
 def mail_text(spark: SparkSession, root: str) -> DataFrame:
@@ -446,18 +450,17 @@ def cycle_load(spark: SparkSession, root: str) -> DataFrame:
     return load_cycle_log(spark, table_path(root, "cycles"), out)
 
 
-def late_cycle_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the tenant-days that received cycles after the last position of the previous day.
+def late_cycle_refresh(spark: SparkSession, root: str, after_seq: int | None = None) -> DataFrame:
+    """Rebuild the tenant-days that received cycles after the log position ``after_seq``.
 
-    The position is the highest ``seq`` among cycles that started before the
-    latest start day: everything logged up to it counts as already reported.
+    Everything up to the position counts as reported already. By default the last
+    twentieth of the log is new, which holds late cycles of older days too.
     """
     t = _tables(spark, root)
     c = t.cycles
-    last_day = c.agg(F.max(F.to_date("start_ts"))).first()[0]
-    position = c.where(F.to_date("start_ts") < F.lit(last_day)).agg(F.max("seq")).first()[0]
+    position = (c.agg(F.max("seq")).first()[0] or 0) * 95 // 100 if after_seq is None else after_seq
     out = new_work_dir(spark, "detail-refresh")
-    detail = detail_plan.refreshed_detail(c, t.tenants, t.machines, t.ref_codes, position or 0)
+    detail = detail_plan.refreshed_detail(c, t.tenants, t.machines, t.ref_codes, position)
     write_partitioned(detail, out)
     return read_partitioned(spark, out, detail.schema).select(
         "report_date", "ent_id", "seq", "is_first", "idle_s", "idle_fence", "is_outlier", "row_no", "lot_run"
@@ -466,15 +469,17 @@ def late_cycle_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_stream_load(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "cycle-stream")
-    return stream_cycle_table(spark, root, f"{out}/table", f"{out}/checkpoint", name_filter="cycles.parquet")
+    source, name = stream_source(spark, root, "cycles")
+    return stream_cycle_table(spark, source, f"{out}/table", f"{out}/checkpoint", name_filter=name)
 
 
 def detail_stream(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     out = new_work_dir(spark, "detail-stream")
+    source, name = stream_source(spark, root, "cycles")
     table = stream_detail_table(
-        spark, root, f"{out}/cycles", f"{out}/detail", f"{out}/checkpoint", t.tenants, t.machines, t.ref_codes,
-        name_filter="cycles.parquet",
+        spark, source, f"{out}/cycles", f"{out}/detail", f"{out}/checkpoint", t.tenants, t.machines, t.ref_codes,
+        name_filter=name,
     )
     return table.select("report_date", "ent_id", "seq", "is_first", "idle_s", "idle_fence", "is_outlier", "row_no",
                         "lot_run")
@@ -482,8 +487,9 @@ def detail_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def request_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "request-stream")
+    source, name = stream_source(spark, root, "report_requests")
     return stream_requests(
-        spark, root, _inputs(spark, root), f"{out}/sink", f"{out}/checkpoint", name_filter="report_requests.parquet",
+        spark, source, _inputs(spark, root), f"{out}/sink", f"{out}/checkpoint", name_filter=name,
         greeting=GREETING,
     )
 
@@ -491,4 +497,5 @@ def request_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "run-stream")
     t = _tables(spark, root)
-    return stream_runs(spark, root, t.ref_codes, f"{out}/sink", f"{out}/checkpoint", name_filter="report_runs.parquet")
+    source, name = stream_source(spark, root, "report_runs")
+    return stream_runs(spark, source, t.ref_codes, f"{out}/sink", f"{out}/checkpoint", name_filter=name)

@@ -11,9 +11,8 @@ never broadcast on trust:
   it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, before the large
   side's exchange runs; above the threshold the join stays a shuffle join with
   skew splitting.
-* With adaptive execution off, the derived table is written once as a table in
-  the checkpoint folder, counted, and broadcast only when its row count is within
-  ``spindle.broadcast.maxRows``; otherwise both sides are shuffled.
+* Where Spark can't estimate the derived table from its plan, it is written first; the
+  written table's size then decides between a broadcast and a shuffle join.
 """
 
 from __future__ import annotations
@@ -21,14 +20,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from spindle.session import new_work_dir
 
-#: Session setting for the largest derived table that may be broadcast, in rows.
-MAX_ROWS_CONF = "spindle.broadcast.maxRows"
-DEFAULT_MAX_ROWS = 2_000_000
-
 
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table below the checkpoint folder and return a DataFrame reading it.
@@ -42,35 +36,17 @@ def materialise(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def max_broadcast_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
-
-
-def sized(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """The materialised table and whether it may be broadcast."""
-    limit = max_broadcast_rows(df) if max_rows is None else max_rows
-    stored = materialise(df)
-    return stored, stored.limit(limit + 1).count() <= limit
-
-
 def join_derived(
     big: DataFrame,
     derived: DataFrame,
     on: Sequence[str] | Column | list[Column],
     how: str = "inner",
-    max_rows: int | None = None,
     materialised: bool = False,
 ) -> DataFrame:
-    """Join ``big`` with a derived per-group table, broadcasting it only when it is measured small.
+    """Join ``big`` with a derived per-group table.
 
-    ``materialised`` forces the checkpoint-and-count path even under adaptive
-    execution; use it when Spark cannot estimate the derived table's size from
-    its plan (aggregates with large intermediate buffers, such as exact
-    percentiles), which would otherwise leave a shuffle of the large side.
+    ``materialised`` writes the derived table first, so that Spark knows its size; use it
+    for aggregates whose size it can't estimate, such as exact percentiles. Spark then
+    broadcasts the table or shuffles both sides by its own threshold.
     """
-    spark = big.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-    if adaptive and not materialised and max_rows is None:
-        return big.join(derived, on=on, how=how)
-    stored, small = sized(derived, max_rows)
-    return big.join(F.broadcast(stored) if small else stored, on=on, how=how)
+    return big.join(materialise(derived) if materialised else derived, on=on, how=how)

@@ -1,5 +1,4 @@
--- Detail report of the tenant-days that received cycles after the highest seq among cycles that
--- started before the latest start day.
+-- Detail report of the tenant-days that received cycles in the last twentieth of the log.
 WITH
 c AS (SELECT DISTINCT * FROM cycles),
 m AS (
@@ -72,8 +71,7 @@ report AS (
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS lot_run
     FROM fenced
 ),
-last_day AS (SELECT max(CAST(start_ts AS DATE)) AS day FROM cycles),
-position AS (SELECT coalesce(max(seq), 0) AS s FROM cycles, last_day WHERE CAST(start_ts AS DATE) < last_day.day),
+position AS (SELECT coalesce(max(seq), 0) * 95 // 100 AS s FROM cycles),
 touched AS (SELECT DISTINCT ent_id, report_date FROM detail, position WHERE seq > position.s)
 SELECT r.report_date, r.ent_id, r.seq, r.is_first, r.idle_s, r.idle_fence, r.is_outlier, r.row_no, r.lot_run
 FROM report r JOIN touched USING (ent_id, report_date)

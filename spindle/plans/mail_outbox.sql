@@ -97,4 +97,4 @@ mail AS (
            cfg.footer
     FROM status s CROSS JOIN cfg WHERE s.status = 'ready'
 )
-SELECT message_id, ent_id, report_date, string_split(recipients, ', ') AS recipients, subject, file_name, '안녕하세요, 바로 팩토리에서 제공하는 일일 가공 리포트 서비스 메일입니다. ' || chr(10) || chr(10) || file_name || ' 파일을 첨부하였습니다.' || chr(10) || chr(10) || footer AS body, file_name AS attachment FROM mail
+SELECT message_id, ent_id, report_date, string_split(recipients, ', ') AS recipients, subject, file_name, '일일 가공 리포트를 보내드립니다.' || chr(10) || chr(10) || file_name || ' 파일을 첨부하였습니다.' || chr(10) || chr(10) || footer AS body, file_name AS attachment FROM mail

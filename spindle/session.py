@@ -9,6 +9,7 @@ setting is absent (a local run or a test) is a private folder created.
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -42,12 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set.
-    When neither is set, a new private folder is made and registered as the
-    checkpoint folder, which is only suitable for single-machine runs.
+    When neither is set, a local session gets a new private folder, registered as the
+    checkpoint folder; on a cluster, whose machines don't share one, that is an error.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="spindle-")
         log.warning("spark.checkpoint.dir is unset; using private folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -23,6 +23,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder that a stream of the table watches, and the file name it is limited to.
+
+    A table stored as a folder of files is watched itself; one stored as a single file is
+    picked out of ``root``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(root, name), None
+    return root, f"{name}.parquet"
+
+
 @dataclass(frozen=True)
 class ReportTables:
     """The input tables of one deployment, read lazily from ``root``."""

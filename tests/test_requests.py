@@ -134,5 +134,5 @@ def test_runs_fan_out_to_subscribers(spark, inputs):
     assert (status[("r5", None)].status, status[("r5", None)].code) == ("bad_request", 400)
     assert status[("r1", 1)].status == "ready"
     assert status[("r1", 10)].status == "unknown_tenant"
-    assert status[("r2", 4)].status if ("r2", 4) in status else "absent" == "absent"
+    assert ("r2", 4) not in status
     assert status[("r3", 1)].status == "no_data"
