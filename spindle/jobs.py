@@ -19,8 +19,9 @@ from spindle.functions.mail import split_recipients
 from spindle.functions.numbers import lenient_decimal
 from spindle.operators import breaks, codes, cycles, lot_stats, requests, summary
 from spindle.operators.availability import detail_counts, report_availability as availability_table
+from spindle.operators.joins import materialise
 from spindle.plans import detail as detail_plan
-from spindle.plans import reports, runs
+from spindle.plans import audits, machine_reports, reports, runs
 from spindle.plans.export import read_partitioned, write_partitioned
 from spindle.session import new_work_dir
 from spindle.sources.cycle_log import load_cycle_log
@@ -151,7 +152,7 @@ def _stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lot_mean(spark: SparkSession, root: str) -> DataFrame:
-    return _stats(spark, root).select("ent_id", "seq", "idle_mean")
+    return lot_stats.with_lot_value(_flagged(spark, root), F.avg("idle_s"), "idle_mean").select("ent_id", "seq", "idle_mean")
 
 
 def lot_median(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +160,8 @@ def lot_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lot_stddev(spark: SparkSession, root: str) -> DataFrame:
-    return _stats(spark, root).select("ent_id", "seq", "idle_std")
+    rows = lot_stats.with_lot_value(_flagged(spark, root), F.stddev_samp("idle_s"), "idle_std")
+    return _round_std(rows).select("ent_id", "seq", "idle_std")
 
 
 def lot_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -430,6 +432,43 @@ def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def backfill_run(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled triggers, then all others, in one output root; what the root holds per tenant-day."""
+    out = new_work_dir(spark, "backfill")
+    t = _tables(spark, root)
+    return runs.run_backfill(spark, t.report_runs, _inputs(spark, root), out, GREETING)
+
+
+def lost_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Reports that a daily run asked for without a request arriving, written as messages to send again."""
+    t = _tables(spark, root)
+    return materialise(audits.lost_requests(t.report_runs, t.report_requests, _inputs(spark, root)))
+
+
+def report_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Reports that late cycles have outdated; a request for each is written as a message."""
+    stale = materialise(audits.report_corrections(_inputs(spark, root)))
+    audits.correction_requests(stale).write.parquet(new_work_dir(spark, "correction-requests"))
+    return stale
+
+
+def summary_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.summary_audit(_tables(spark, root).lot_reports, lot_rollup(spark, root))
+
+
+def machine_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    return machine_reports.machine_days(_flagged(spark, root), _tables(spark, root).worktimes)
+
+
+def weekly_machine_report(spark: SparkSession, root: str) -> DataFrame:
+    days = machine_day_summary(spark, root)
+    return machine_reports.machine_weeks(days, _stats(spark, root))
+
+
+def production_runs(spark: SparkSession, root: str) -> DataFrame:
+    return machine_reports.production_runs(_flagged(spark, root))
+
+
 def report_fanout(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "fanout")
     t = _tables(spark, root)
@@ -441,7 +480,7 @@ def report_fanout(spark: SparkSession, root: str) -> DataFrame:
 def report_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the sheets of every tenant-day a ready request asks for; returns the manifest."""
     out = new_work_dir(spark, "export")
-    ready = _ready_requests(spark, root)
+    ready = materialise(_ready_requests(spark, root).select("ent_id", "report_date").distinct())
     return runs.export_reports(spark, ready, _inputs(spark, root), out)
 
 
@@ -458,9 +497,11 @@ def late_cycle_refresh(spark: SparkSession, root: str, after_seq: int | None = N
     """
     t = _tables(spark, root)
     c = t.cycles
-    position = (c.agg(F.max("seq")).first()[0] or 0) * 95 // 100 if after_seq is None else after_seq
+    if after_seq is None:
+        first, last = c.agg(F.min("seq"), F.max("seq")).first()
+        after_seq = 0 if first is None else first + (last - first) * 95 // 100
     out = new_work_dir(spark, "detail-refresh")
-    detail = detail_plan.refreshed_detail(c, t.tenants, t.machines, t.ref_codes, position)
+    detail = detail_plan.refreshed_detail(c, t.tenants, t.machines, t.ref_codes, after_seq)
     write_partitioned(detail, out)
     return read_partitioned(spark, out, detail.schema).select(
         "report_date", "ent_id", "seq", "is_first", "idle_s", "idle_fence", "is_outlier", "row_no", "lot_run"

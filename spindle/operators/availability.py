@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.operators.cycles import DAY, join_machine, join_tenant, with_report_date
+from spindle.operators.cycles import DAY, dates_of, join_machine, join_tenant, on_dates, with_report_date
 
 
 def detail_counts(
@@ -14,8 +14,11 @@ def detail_counts(
     """Detail rows per tenant-day: distinct cycles of the tenant on registered machines.
 
     With ``days``, only those tenant-days are counted; the restriction is a
-    semi-join applied before the distinct step, so other days never shuffle.
+    semi-join applied before the distinct step, so other days never shuffle, and
+    their dates, which a job finds first, prune the scan.
     """
+    if days is not None:
+        cycles = on_dates(cycles, dates_of(days))
     narrow = cycles.select("seq", "ent_code", "mkey", "start_ts")
     rows = with_report_date(join_machine(join_tenant(narrow, tenants), machines))
     if days is not None:

@@ -1,94 +1,4 @@
 -- Break seconds inside each lot group's work span, breaks repeated daily and merged where they
 -- overlap.
-WITH
-c AS (SELECT DISTINCT * FROM cycles),
-m AS (
-    SELECT c.*, t.ent_id, t.ent_name, mc.machine_no AS machine_text, CAST(c.start_ts AS DATE) AS report_date
-    FROM c
-    JOIN tenants t ON t.ent_code = c.ent_code
-    JOIN machines mc ON mc.mkey = c.mkey
-),
-firsts AS (
-    SELECT ent_id, report_date, mkey, min(seq) AS first_seq FROM m GROUP BY ent_id, report_date, mkey
-),
-d AS (
-    SELECT m.report_date, m.seq, m.ent_id, m.mkey, m.lot, m.ent_code, m.ent_name,
-           CASE WHEN m.machine_text IS NULL THEN NULL ELSE CAST(round(CAST(coalesce(nullif(regexp_extract(m.machine_text, '^\s*([+-]?[0-9]+(\.[0-9]+)?)', 1), ''), '0') AS DECIMAL(38, 10)), 0) AS DECIMAL(10, 0)) END AS machine_no,
-           m.mid, m.program, m.plan_qty, m.part_no, m.start_ts, m.end_ts,
-           CASE WHEN m.period_ms >= 0 THEN (m.period_ms + 500) // 1000 ELSE -((500 - (m.period_ms)) // 1000) END AS period_s,
-           CASE WHEN m.active_ms >= 0 THEN (m.active_ms + 500) // 1000 ELSE -((500 - (m.active_ms)) // 1000) END AS active_s,
-           CASE WHEN m.idle_ms >= 0 THEN (m.idle_ms + 500) // 1000 ELSE -((500 - (m.idle_ms)) // 1000) END AS idle_s,
-           (abs(m.period_ms - m.active_ms) + 500) // 1000 AS wait_s,
-           CASE WHEN m.period_ms + m.idle_ms >= 0 THEN (m.period_ms + m.idle_ms + 500) // 1000 ELSE -((500 - (m.period_ms + m.idle_ms)) // 1000) END AS cycle_s,
-           m.seq = f.first_seq AS is_first,
-           m.period_ms, m.active_ms
-    FROM m JOIN firsts f USING (ent_id, report_date, mkey)
-),
-detail AS (
-    SELECT report_date, seq, ent_id, mkey, lot, ent_code, ent_name, machine_no, mid, program, plan_qty, part_no,
-           start_ts, end_ts, period_s, active_s, CASE WHEN idle_s IS NULL THEN NULL ELSE printf('%s%02d:%02d:%02d', CASE WHEN idle_s < 0 THEN '-' ELSE '' END, abs(idle_s) // 3600, (abs(idle_s) % 3600) // 60, abs(idle_s) % 60) END AS idle_hms,
-           wait_s, cycle_s, is_first, idle_s, period_ms, active_ms,
-           CAST(row_number() OVER (PARTITION BY ent_id, report_date
-                                   ORDER BY machine_no NULLS FIRST, mid NULLS FIRST, start_ts NULLS FIRST, seq) AS INTEGER) AS row_no
-    FROM d
-),
-g AS (
-    SELECT report_date, ent_id, mkey, lot, min(ent_name) AS ent_name, min(machine_no) AS machine_no,
-           min(mid) AS machine_name, min(program) AS program, count(*) AS part_count,
-           min(start_ts) AS work_start, max(end_ts) AS work_end,
-           CASE WHEN sum(period_ms) >= 0 THEN (sum(period_ms) + 500) // 1000 ELSE -((500 - (sum(period_ms))) // 1000) END AS load_s, CASE WHEN sum(active_ms) >= 0 THEN (sum(active_ms) + 500) // 1000 ELSE -((500 - (sum(active_ms))) // 1000) END AS machining_s,
-           avg(period_s) AS avg_period_s, avg(active_s) AS avg_active_s,
-           avg(CASE WHEN NOT is_first THEN idle_s END) AS avg_idle_s, avg(wait_s) AS avg_wait_s,
-           avg(CASE WHEN NOT is_first THEN cycle_s END) AS real_cycle_s
-    FROM detail GROUP BY report_date, ent_id, mkey, lot
-),
-pieces AS (
-    SELECT ent_id, start_sec AS s, end_sec AS e FROM worktimes
-    WHERE type_cd = 'BRK' AND start_sec IS NOT NULL AND end_sec IS NOT NULL AND end_sec > start_sec
-    UNION ALL
-    SELECT ent_id, start_sec, 86400 FROM worktimes
-    WHERE type_cd = 'BRK' AND start_sec IS NOT NULL AND end_sec IS NOT NULL AND end_sec < start_sec
-    UNION ALL
-    SELECT ent_id, 0, end_sec FROM worktimes
-    WHERE type_cd = 'BRK' AND start_sec IS NOT NULL AND end_sec IS NOT NULL AND end_sec < start_sec AND end_sec > 0
-),
-days AS (
-    SELECT g.report_date, g.ent_id, g.mkey, g.lot, g.work_start, g.work_end,
-           unnest(generate_series(CAST(g.work_start AS DATE), CAST(g.work_end AS DATE), INTERVAL 1 DAY)) AS day
-    FROM g WHERE g.work_end > g.work_start
-),
-clipped AS (
-    SELECT days.report_date, days.ent_id, days.mkey, days.lot,
-           greatest(days.work_start, CAST(days.day AS TIMESTAMP) + to_seconds(p.s)) AS lo,
-           least(days.work_end, CAST(days.day AS TIMESTAMP) + to_seconds(p.e)) AS hi
-    FROM days JOIN pieces p ON p.ent_id = days.ent_id
-),
-ordered AS (
-    SELECT *, max(hi) OVER (PARTITION BY report_date, ent_id, mkey, lot ORDER BY lo, hi
-                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
-    FROM clipped WHERE hi > lo
-),
-covered AS (
-    SELECT report_date, ent_id, mkey, lot,
-           sum(epoch(hi) - epoch(CASE WHEN reach IS NULL OR reach < lo THEN lo ELSE least(reach, hi) END)) AS secs
-    FROM (SELECT * FROM ordered WHERE reach IS NULL OR hi > reach)
-    GROUP BY ALL
-),
-b AS (
-    SELECT g.*, CASE WHEN g.work_end IS NULL OR g.work_start IS NULL THEN NULL
-                     WHEN g.work_end <= g.work_start THEN 0
-                     ELSE CAST(round(CAST(coalesce(cv.secs, 0) AS DECIMAL(38, 6)), 0) AS BIGINT) END AS break_s
-    FROM g LEFT JOIN covered cv ON cv.report_date = g.report_date AND cv.ent_id = g.ent_id AND cv.mkey = g.mkey
-                    AND cv.lot IS NOT DISTINCT FROM g.lot
-),
-u AS (
-    SELECT *, CAST(round(CAST(epoch(work_end) - epoch(work_start) AS DECIMAL(38, 6)), 0) AS BIGINT) - break_s AS net_work_s
-    FROM b
-),
-full_summary AS (
-    SELECT *, net_work_s - machining_s AS down_vs_work_s, load_s - machining_s AS down_vs_load_s,
-           CASE WHEN net_work_s <> 0 THEN machining_s / net_work_s END AS util_vs_work,
-           CASE WHEN load_s <> 0 THEN machining_s / load_s END AS util_vs_load
-    FROM u
-)
+-- Builds on: lot_utilisation
 SELECT report_date, ent_id, mkey, lot, work_start, work_end, break_s FROM b

@@ -9,6 +9,10 @@ midnight stays on its start day. Every group below is keyed by the tenant-day.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,34 @@ def with_report_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("report_date", F.to_date("start_ts"))
 
 
+def dates_of(rows: DataFrame) -> list[date]:
+    """The report dates among ``rows``, one value per calendar day; runs a job."""
+    return [r[0] for r in rows.select("report_date").distinct().collect() if r[0] is not None]
+
+
+def on_dates(cycles: DataFrame, dates: list[date]) -> DataFrame:
+    """The cycles that start on or near the given dates, by literals that prune the scan.
+
+    A range on the bare start time skips parts of the raw log, and a list of dates whole
+    partitions of a table that has ``report_date``. Ranges up to a week apart are read as
+    one, so some other days may remain: callers still match the exact tenant-days.
+    """
+    spans: list[list[date]] = []
+    for day in sorted(dates):
+        if spans and day - spans[-1][1] <= timedelta(days=7):
+            spans[-1][1] = day
+        else:
+            spans.append([day, day])
+    start = F.col("start_ts")
+    ranges = [
+        (start >= F.lit(str(first)).cast("timestamp_ntz"))
+        & (start < F.lit(str(last + timedelta(days=1))).cast("timestamp_ntz"))
+        for first, last in spans
+    ]
+    near = cycles.where(reduce(or_, ranges, F.lit(False)))
+    return near.where(F.col("report_date").isin(dates)) if "report_date" in cycles.columns else near
+
+
 def join_tenant(cycles: DataFrame, tenants: DataFrame) -> DataFrame:
     """Cycles with the id and display name of every tenant whose code they carry.
 

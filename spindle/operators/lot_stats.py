@@ -85,6 +85,13 @@ def with_lot_statistics(rows: DataFrame, k: Column, sample: DataFrame | None = N
     return out.withColumn("is_outlier", F.coalesce(outlier, F.lit(False)))
 
 
+def with_lot_value(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Rows with a single aggregate of their lot's sample as ``name``; nothing else is computed."""
+    stats = sample_rows(rows).groupBy(*LOT).agg(value.alias(name))
+    joined = join_derived(rows, stats, on=LOT, how="left")
+    return joined.withColumn(name, F.when(~F.col("is_first"), F.col(name)))
+
+
 def approximate_quartiles(rows: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of each lot sample with a rank error of ``1 / accuracy``.
 

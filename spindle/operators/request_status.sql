@@ -1,92 +1,3 @@
 -- Status and return code of every distinct request.
-WITH
-c AS (SELECT DISTINCT * FROM cycles),
-m AS (
-    SELECT c.*, t.ent_id, t.ent_name, mc.machine_no AS machine_text, CAST(c.start_ts AS DATE) AS report_date
-    FROM c
-    JOIN tenants t ON t.ent_code = c.ent_code
-    JOIN machines mc ON mc.mkey = c.mkey
-),
-firsts AS (
-    SELECT ent_id, report_date, mkey, min(seq) AS first_seq FROM m GROUP BY ent_id, report_date, mkey
-),
-d AS (
-    SELECT m.report_date, m.seq, m.ent_id, m.mkey, m.lot, m.ent_code, m.ent_name,
-           CASE WHEN m.machine_text IS NULL THEN NULL ELSE CAST(round(CAST(coalesce(nullif(regexp_extract(m.machine_text, '^\s*([+-]?[0-9]+(\.[0-9]+)?)', 1), ''), '0') AS DECIMAL(38, 10)), 0) AS DECIMAL(10, 0)) END AS machine_no,
-           m.mid, m.program, m.plan_qty, m.part_no, m.start_ts, m.end_ts,
-           CASE WHEN m.period_ms >= 0 THEN (m.period_ms + 500) // 1000 ELSE -((500 - (m.period_ms)) // 1000) END AS period_s,
-           CASE WHEN m.active_ms >= 0 THEN (m.active_ms + 500) // 1000 ELSE -((500 - (m.active_ms)) // 1000) END AS active_s,
-           CASE WHEN m.idle_ms >= 0 THEN (m.idle_ms + 500) // 1000 ELSE -((500 - (m.idle_ms)) // 1000) END AS idle_s,
-           (abs(m.period_ms - m.active_ms) + 500) // 1000 AS wait_s,
-           CASE WHEN m.period_ms + m.idle_ms >= 0 THEN (m.period_ms + m.idle_ms + 500) // 1000 ELSE -((500 - (m.period_ms + m.idle_ms)) // 1000) END AS cycle_s,
-           m.seq = f.first_seq AS is_first,
-           m.period_ms, m.active_ms
-    FROM m JOIN firsts f USING (ent_id, report_date, mkey)
-),
-detail AS (
-    SELECT report_date, seq, ent_id, mkey, lot, ent_code, ent_name, machine_no, mid, program, plan_qty, part_no,
-           start_ts, end_ts, period_s, active_s, CASE WHEN idle_s IS NULL THEN NULL ELSE printf('%s%02d:%02d:%02d', CASE WHEN idle_s < 0 THEN '-' ELSE '' END, abs(idle_s) // 3600, (abs(idle_s) % 3600) // 60, abs(idle_s) % 60) END AS idle_hms,
-           wait_s, cycle_s, is_first, idle_s, period_ms, active_ms,
-           CAST(row_number() OVER (PARTITION BY ent_id, report_date
-                                   ORDER BY machine_no NULLS FIRST, mid NULLS FIRST, start_ts NULLS FIRST, seq) AS INTEGER) AS row_no
-    FROM d
-),
-dcount AS (SELECT ent_id, report_date, count(*) AS detail_rows FROM detail GROUP BY ALL),
-scount AS (SELECT ent_id, report_date, count(*) AS summary_rows FROM lot_reports GROUP BY ALL),
-avail AS (
-    SELECT coalesce(s.ent_id, dc.ent_id) AS ent_id, coalesce(s.report_date, dc.report_date) AS report_date,
-           coalesce(s.summary_rows, 0) AS summary_rows, coalesce(dc.detail_rows, 0) AS detail_rows,
-           coalesce(s.summary_rows, 0) > 0 AND coalesce(dc.detail_rows, 0) > 0 AS has_report
-    FROM scount s FULL OUTER JOIN dcount dc ON s.ent_id = dc.ent_id AND s.report_date = dc.report_date
-),
-msgs_report_requests AS (SELECT DISTINCT message_id, publish_ts, data FROM report_requests),
-bin_report_requests AS (
-    SELECT *, CASE WHEN regexp_full_match(data, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
-                   THEN try(from_base64(data)) END AS raw
-    FROM msgs_report_requests
-),
-txt_report_requests AS (SELECT *, try(decode(raw)) AS text FROM bin_report_requests),
-obj_report_requests AS (
-    SELECT message_id, publish_ts,
-           CASE WHEN text IS NOT NULL AND json_valid(text) AND json_type(CAST(text AS JSON)) = 'OBJECT' THEN CAST(text AS JSON) END AS obj
-    FROM txt_report_requests
-),
-decoded AS (
-    SELECT message_id, publish_ts, obj IS NOT NULL AS is_valid, CASE WHEN json_type(obj, '$.ent_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(obj, '$.ent_id') AS BIGINT) WHEN json_type(obj, '$.ent_id') = 'VARCHAR' AND regexp_full_match(regexp_replace(json_extract_string(obj, '$.ent_id'), '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(json_extract_string(obj, '$.ent_id'), '^\s+|\s+$', '', 'g') AS BIGINT) END AS ent_id,
-           CASE WHEN json_type(obj, '$.report_date') = 'VARCHAR' THEN json_extract_string(obj, '$.report_date') END AS report_date_text,
-           CASE WHEN json_type(obj, '$.recv_email_addr') = 'VARCHAR' THEN json_extract_string(obj, '$.recv_email_addr') END AS recv_email_addr
-    FROM obj_report_requests
-),
-registered AS (
-    SELECT CASE WHEN cd IS NULL THEN NULL ELSE CAST(coalesce(nullif(regexp_extract(cd, '^\s*([0-9]+)', 1), ''), '0') AS BIGINT) END AS ent_id, min(value_str) AS registered
-    FROM ref_codes WHERE grp_cd = 'proc_report_recvs' AND value_str IS NOT NULL GROUP BY 1
-),
-reqs AS (
-    SELECT message_id, is_valid, ent_id, recv_email_addr,
-           CASE WHEN regexp_full_match(report_date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(report_date_text AS DATE) END AS report_date
-    FROM decoded
-),
-brk AS (SELECT ent_id, count(*) AS n FROM worktimes WHERE type_cd = 'BRK' GROUP BY ent_id),
-assessed AS (
-    SELECT q.*, t.ent_name,
-           CASE WHEN q.recv_email_addr IS NOT NULL THEN q.recv_email_addr ELSE r.registered END AS recipients,
-           CASE WHEN NOT q.is_valid THEN 'bad_request'
-                WHEN q.ent_id IS NULL OR t.ent_id IS NULL OR t.ent_name IS NULL THEN 'unknown_tenant'
-                WHEN (CASE WHEN q.recv_email_addr IS NOT NULL THEN q.recv_email_addr ELSE r.registered END) IS NULL THEN 'no_recipients'
-                WHEN coalesce(a.summary_rows, 0) = 0 OR coalesce(a.detail_rows, 0) = 0 THEN 'no_data'
-                ELSE 'ready' END AS status,
-           a.summary_rows AS s_rows, a.detail_rows AS d_rows, coalesce(brk.n, 0) AS b_rows
-    FROM reqs q
-    LEFT JOIN tenants t ON t.ent_id = q.ent_id
-    LEFT JOIN registered r ON r.ent_id = q.ent_id
-    LEFT JOIN avail a ON a.ent_id = q.ent_id AND a.report_date = q.report_date
-    LEFT JOIN brk ON brk.ent_id = q.ent_id
-),
-status AS (
-    SELECT *, CAST(CASE status WHEN 'bad_request' THEN 400 WHEN 'ready' THEN 200 ELSE 204 END AS INTEGER) AS code,
-           CASE WHEN status = 'ready' THEN s_rows END AS summary_rows,
-           CASE WHEN status = 'ready' THEN d_rows END AS detail_rows,
-           CASE WHEN status = 'ready' THEN b_rows END AS break_rows
-    FROM assessed
-)
+-- Builds on: judged_requests
 SELECT message_id, status, code FROM status

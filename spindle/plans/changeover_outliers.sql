@@ -1,74 +1,3 @@
 -- Detail rows whose changeover is above a positive upper fence.
-WITH
-c AS (SELECT DISTINCT * FROM cycles),
-m AS (
-    SELECT c.*, t.ent_id, t.ent_name, mc.machine_no AS machine_text, CAST(c.start_ts AS DATE) AS report_date
-    FROM c
-    JOIN tenants t ON t.ent_code = c.ent_code
-    JOIN machines mc ON mc.mkey = c.mkey
-),
-firsts AS (
-    SELECT ent_id, report_date, mkey, min(seq) AS first_seq FROM m GROUP BY ent_id, report_date, mkey
-),
-d AS (
-    SELECT m.report_date, m.seq, m.ent_id, m.mkey, m.lot, m.ent_code, m.ent_name,
-           CASE WHEN m.machine_text IS NULL THEN NULL ELSE CAST(round(CAST(coalesce(nullif(regexp_extract(m.machine_text, '^\s*([+-]?[0-9]+(\.[0-9]+)?)', 1), ''), '0') AS DECIMAL(38, 10)), 0) AS DECIMAL(10, 0)) END AS machine_no,
-           m.mid, m.program, m.plan_qty, m.part_no, m.start_ts, m.end_ts,
-           CASE WHEN m.period_ms >= 0 THEN (m.period_ms + 500) // 1000 ELSE -((500 - (m.period_ms)) // 1000) END AS period_s,
-           CASE WHEN m.active_ms >= 0 THEN (m.active_ms + 500) // 1000 ELSE -((500 - (m.active_ms)) // 1000) END AS active_s,
-           CASE WHEN m.idle_ms >= 0 THEN (m.idle_ms + 500) // 1000 ELSE -((500 - (m.idle_ms)) // 1000) END AS idle_s,
-           (abs(m.period_ms - m.active_ms) + 500) // 1000 AS wait_s,
-           CASE WHEN m.period_ms + m.idle_ms >= 0 THEN (m.period_ms + m.idle_ms + 500) // 1000 ELSE -((500 - (m.period_ms + m.idle_ms)) // 1000) END AS cycle_s,
-           m.seq = f.first_seq AS is_first,
-           m.period_ms, m.active_ms
-    FROM m JOIN firsts f USING (ent_id, report_date, mkey)
-),
-detail AS (
-    SELECT report_date, seq, ent_id, mkey, lot, ent_code, ent_name, machine_no, mid, program, plan_qty, part_no,
-           start_ts, end_ts, period_s, active_s, CASE WHEN idle_s IS NULL THEN NULL ELSE printf('%s%02d:%02d:%02d', CASE WHEN idle_s < 0 THEN '-' ELSE '' END, abs(idle_s) // 3600, (abs(idle_s) % 3600) // 60, abs(idle_s) % 60) END AS idle_hms,
-           wait_s, cycle_s, is_first, idle_s, period_ms, active_ms,
-           CAST(row_number() OVER (PARTITION BY ent_id, report_date
-                                   ORDER BY machine_no NULLS FIRST, mid NULLS FIRST, start_ts NULLS FIRST, seq) AS INTEGER) AS row_no
-    FROM d
-),
-sample AS (
-    SELECT ent_id, report_date, lot,
-           avg(idle_s) AS idle_mean, stddev_samp(idle_s) AS idle_std,
-           quantile_cont(idle_s, 0.0) AS idle_min, quantile_cont(idle_s, 0.25) AS idle_q1,
-           quantile_cont(idle_s, 0.5) AS idle_q2, quantile_cont(idle_s, 0.75) AS idle_q3,
-           quantile_cont(idle_s, 1.0) AS idle_max
-    FROM detail
-    WHERE NOT is_first AND lot IS NOT NULL AND idle_s IS NOT NULL
-    GROUP BY ent_id, report_date, lot
-),
-k AS (
-    SELECT min(value_num) AS k FROM ref_codes WHERE grp_cd = 'proc_report_const' AND cd = '1'
-),
-joined AS (
-    SELECT dt.*,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN s.idle_mean END AS idle_mean,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN s.idle_q2 END AS idle_median,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN round(s.idle_std, 6) END AS idle_std,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN s.idle_min END AS idle_min,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN s.idle_q1 END AS idle_q1,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN s.idle_q2 END AS idle_q2,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN s.idle_q3 END AS idle_q3,
-           CASE WHEN NOT dt.is_first AND dt.lot IS NOT NULL THEN s.idle_max END AS idle_max,
-           k.k
-    FROM detail dt
-    LEFT JOIN sample s ON s.ent_id = dt.ent_id AND s.report_date = dt.report_date AND s.lot = dt.lot
-    CROSS JOIN k
-),
-fenced AS (
-    SELECT *, idle_q3 - idle_q1 AS idle_iqr, idle_q3 + k * (idle_q3 - idle_q1) AS idle_fence,
-           CASE WHEN row_no = 1 OR lot IS NOT DISTINCT FROM lag(lot) OVER (PARTITION BY ent_id, report_date ORDER BY row_no)
-                THEN 0 ELSE 1 END AS lot_step
-    FROM joined
-),
-report AS (
-    SELECT *, coalesce(idle_s > idle_fence AND idle_fence > 0, false) AS is_outlier,
-           CAST(1 + sum(lot_step) OVER (PARTITION BY ent_id, report_date ORDER BY row_no
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS lot_run
-    FROM fenced
-)
+-- Builds on: detail_statistics
 SELECT ent_id, report_date, seq, mkey, lot, idle_s, idle_q3, idle_fence FROM report WHERE is_outlier

@@ -1,19 +1,29 @@
 """The detail sheet: every cycle of every tenant-day with durations, flags and statistics.
 
-Plan shape for ``detail_report`` (see ``explain``): one scan of cycles with
-broadcast dimension joins, one range exchange that also drops repeated log rows,
-one exchange on ``(tenant-day, slice)`` for the local numbering, and small
-aggregates (first cycle, lot statistics, slice offsets) joined back.
+``detail_report`` reads the log three times: a narrow pass writes the changeover of
+every cycle, which gives first cycles and lot statistics; the returned plan reads whole
+rows, exchanges them once on ``(tenant-day, slice)`` for their numbers, and reads the
+slice keys alone for the offsets of the slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.durations import ms_to_seconds
 from spindle.operators.codes import config_values
-from spindle.operators.cycles import distinct_cycles, first_seqs, matched_rows, with_durations, with_first_flag
+from spindle.operators.cycles import (
+    DAY,
+    dates_of,
+    distinct_cycles,
+    first_seqs,
+    matched_rows,
+    on_dates,
+    with_durations,
+    with_first_flag,
+)
+from spindle.operators.joins import materialise
 from spindle.operators.lot_stats import STAT_COLUMNS, with_lot_statistics
 from spindle.operators.ordering import with_detail_order
 
@@ -84,6 +94,8 @@ def flagged_rows(cycles: DataFrame, tenants: DataFrame, machines: DataFrame) ->
 
 
 def _matched(cycles: DataFrame, tenants: DataFrame, machines: DataFrame, days: DataFrame | None) -> DataFrame:
+    if days is not None:
+        cycles = on_dates(cycles, dates_of(days))
     rows = matched_rows(cycles, tenants, machines)
     if days is not None:
         rows = rows.join(days.select("ent_id", "report_date"), on=["ent_id", "report_date"], how="left_semi")
@@ -136,18 +148,28 @@ def detail_report(
 ) -> DataFrame:
     """The full detail sheet for all tenants and days (or just ``days``).
 
-    Whole rows are shuffled once, for report order; the first-cycle and lot
-    statistics come from narrow branches (a minimum over the raw rows, and the
-    changeover sample de-duplicated on ``(ent_id, seq)``) and are joined back.
+    Runs jobs when called: they write each cycle's changeover with its first-cycle flag and
+    the lot statistics made from it. Whole rows are shuffled once, for report order.
     """
     rows = _matched(cycles, tenants, machines, days)
-    firsts = first_seqs(rows)
+    sample = materialise(changeovers(rows))
+    firsts = sample.where("is_first").select(*DAY, "mkey", F.col("seq").alias("_first_seq"))
     ordered = with_durations(with_first_flag(with_detail_order(rows), firsts))
-    narrow = rows.select(*SAMPLE_COLUMNS).dropDuplicates(["ent_id", "seq"])
-    sample = with_first_flag(narrow, firsts).withColumn("idle_s", ms_to_seconds(F.col("idle_ms")))
     return statistics_for(ordered, ref_codes, k, sample).select(*DETAIL_REPORT_COLUMNS)
 
 
+def changeovers(rows: DataFrame) -> DataFrame:
+    """Changeover and first-cycle flag of every distinct cycle, from one pass over matched rows.
+
+    A machine-day is one group: the cycles that a machine can run in a day bound it.
+    """
+    machine_day = Window.partitionBy(*DAY, "mkey")
+    flagged = rows.select(*SAMPLE_COLUMNS).withColumn("is_first", F.col("seq") == F.min("seq").over(machine_day))
+    return flagged.dropDuplicates([*DAY, "mkey", "seq"]).select(
+        *DAY, "mkey", "lot", "seq", "is_first", ms_to_seconds(F.col("idle_ms")).alias("idle_s")
+    )
+
+
 def lot_statistics_rows(
     cycles: DataFrame,
     tenants: DataFrame,
