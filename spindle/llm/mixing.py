@@ -112,7 +112,9 @@ def plan_mix(
         "id", "source", "size", "source_size", "target", "key", "drawn",
         (F.col("epochs") + F.when(F.col("drawn"), 1).otherwise(0)).cast("int").alias("copies"),
     )
+    # Rows with equal ids change together, so the change must not take one of them past the limits.
     copies = F.col("copies") + F.coalesce(F.col("change"), F.lit(0))
+    copies = F.least(F.greatest(copies, F.lit(0)), F.lit(int(MOST_EPOCHS)))
     return rows.join(_exchange(rows), F.col("id").eqNullSafe(F.col("changed id")) & (F.col("key") == F.col("changed key")), "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
     )

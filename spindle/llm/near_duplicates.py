@@ -38,8 +38,6 @@ BANDS, ROWS = 60, 8
 COMPARED, STEP, TOLERANCE = 128, 32, 1e-6
 #: Nodes that a task compares with each other.
 BLOCK = 2000
-#: Up to so many ids of candidates are sent to all tasks, to fetch their texts without a shuffle.
-BROADCAST_IDS = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -173,8 +171,8 @@ def _least_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     """Links within a group of nodes, or between its two blocks, summed per node."""
-    frame = frame.drop_duplicates("id").sort_values(["side", "id"])
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in frame["shingles"]]
+    frame = frame.sort_values(["side", "id"])
+    sets = [shingles(t) for t in frame["text"]]
     side = frame["side"].to_numpy()
     same = side.min() == side.max()
     a = b = np.empty(0, dtype=np.int64)
@@ -230,17 +228,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
     )
 
-    def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.assign(shingles=[shingles(t).tobytes() for t in frame.pop("text")])
-
-    ids = known.select(F.col("id").alias("known"))
-    compared = rows.join(F.broadcast(ids) if n_known <= BROADCAST_IDS else ids, F.col("id") == F.col("known"), "left_semi")
-    held = compared.mapInPandas(fetch, f"id {id_type}, shingles binary").join(placed, F.col("id") == F.col("known"))
+    # Candidates grow with the corpus, so their texts are matched by a shuffle at every size.
+    held = rows.join(placed.hint("merge"), F.col("id") == F.col("known")).groupBy("id").agg(
+        F.min("text").alias("text"), *(F.any_value(c).alias(c) for c in ("copies", "blocks", "part", "block"))
+    )
     # Each block meets every block of its group, itself included.
     met = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        F.col("block").alias("side"), (F.col("block") == F.col("other")).alias("alone"), "id", "copies", "shingles",
+        F.col("block").alias("side"), (F.col("block") == F.col("other")).alias("alone"), "id", "copies", "text",
     )
     linked = written(met.groupBy("part", "i", "j").applyInPandas(_compare, f"id {id_type}, near {id_type}, links long"), "links")
 
@@ -255,9 +250,5 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 def one_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class the one with the least id stays, and rows without an id."""
     classes = near_duplicates(spark, docs, id_col, text_col)
-    out = new_work_dir(spark, "near-duplicate-ids")
     gone = classes.where(f"`{id_col}` != class_id").select(F.col(id_col).alias("near duplicate id"))
-    gone.write.parquet(out)
-    gone = spark.read.schema(gone.schema).parquet(out)
-    few = F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone
-    return docs.join(few, F.col(id_col) == F.col("near duplicate id"), "left_anti")
+    return docs.join(gone.hint("merge"), F.col(id_col) == F.col("near duplicate id"), "left_anti")

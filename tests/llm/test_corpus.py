@@ -169,6 +169,13 @@ def test_mix_meets_its_targets(spark):
     assert plan_mix(spark, docs.limit(0)).count() == 0 and plan_mix(spark, documents(spark)).count() == 9
 
 
+def test_repeated_rows_stay_within_the_epochs(spark):
+    rows = [(i // 4, prose(i // 4, 5 + i % 7), "a" if i < 60 else "b") for i in range(90)]
+    plan = plan_mix(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert len(plan) == len(rows)
+    assert all(0 <= r.taken <= 2 * r["size"] for r in plan)
+
+
 # -- quality --------------------------------------------------------------------------
 
 
@@ -237,6 +244,15 @@ def test_near_duplicates_against_brute_force(spark):
     assert len(shingles(prose(1, 20_000))) > 10_000
 
 
+def test_repeated_rows_are_copies_of_a_near_duplicate(spark):
+    first = prose(1, 200)
+    second = f"{first} end"
+    docs = spark.createDataFrame([(1, first, "a")] + [(2, second, "a")] * 50 + [(3, prose(2, 200), "a")], DOCS)
+    found = near_duplicates(spark, docs).distinct().orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 50), (2, 1, 50), (3, 3, 0)]
+    assert [r.doc_id for r in one_of_each(spark, docs).orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.root for r in connected_components(spark, edges).collect()}
