@@ -288,3 +288,25 @@ def test_repeated_windows_go_after_their_first_place(spark):
     }
     assert found[2].removed_lines == 6 and found[1].removed_lines == 0
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_of_one_or_two_lines_go(spark):
+    long, other = prose(1, 51), f"{prose(2, 30)}.\n{prose(3, 25)}."
+    wide = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(60))
+    rows = [
+        (1, f"{prose(4, 9)}\n{long}\n{other}\n{wide}"), (2, f"x\n{long}\ny"), (3, f"{other}\nz"), (4, f"{wide}\nv"), (5, "one line"), (6, "one line "),
+        (7, "two\nlines"), (8, "two\nlines"), (9, "one line\nmore"), (10, f"{prose(5, 17)} {long}\nw"), (11, f"{prose(5, 17)} {prose(6, 40)}"),
+    ]
+    found = rows_of(remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")), "doc_id")
+    assert {k: r.text for k, r in found.items() if k < 10} == {
+        1: rows[0][1], 2: "x\ny", 3: "z", 4: "v", 5: "one line", 6: "", 7: "two\nlines", 8: "", 9: "one line\nmore"
+    }
+    assert [found[i].removed_lines for i in (2, 3, 6, 8, 9)] == [1, 2, 1, 2, 0]
+    assert found[11].text == rows[10][1]
+
+
+def test_what_is_left_of_two_lines_stays_on_two(spark):
+    shared = [f"{prose(i, 13)}." for i in range(4)]
+    rows = [(1, f"{shared[0]} {shared[1]}\n{shared[2]} {shared[3]}"), (2, f"{prose(8, 13)}. {shared[1]}\n{shared[2]} {shared[3]} {prose(9, 13)}.")]
+    found = rows_of(remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")), "doc_id")
+    assert found[1].text == rows[0][1] and found[2].text == f"{prose(8, 13)}. \n{prose(9, 13)}."
