@@ -19,9 +19,9 @@ from spindle.session import new_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; the others get their score as ``quality``."""
     model = train_on_labels(spark, docs, corpus_table(spark, root, "labels"))
-    return docs.where(quality_score(F.col("text"), model) >= GOOD_SCORE)
+    return docs.withColumn("quality", quality_score(F.col("text"), model)).where(F.col("quality") >= GOOD_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat and drop documents so that the sources stand in their target proportions."""
-    return mix(spark, docs)
+    """Repeat and drop documents so that the sources stand in their target proportions, better documents first."""
+    return mix(spark, docs, quality_col="quality")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from spindle.llm.near_duplicates import near_duplicates
 from spindle.llm.packing import pack_documents
 from spindle.llm.quality import GOOD_SCORE, is_held_out, quality_score, train_on_labels
 from spindle.llm.repeated_lines import remove_repeated_lines
+from spindle.llm.surface_quality import with_quality
 from spindle.llm.top_k import top_k
 from spindle.llm.url_rules import HostRule, judge_urls
 
@@ -37,8 +38,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
-    plan = plan_mix(spark, corpus_table(spark, root, "documents"))
+    """How many words of each document a mix of all sources takes, better documents first."""
+    docs = with_quality(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
+    plan = plan_mix(spark, docs, quality_col="quality")
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 

@@ -7,7 +7,9 @@ without replacement: every document gets the key ``-ln(u) / quality`` with a uni
 the target. Better documents thus come earlier, and reruns draw the same ones.
 
 A source's running total is never computed in one task: keys are cut into slices, the
-slices' totals are summed first, and each slice then counts on from its offset.
+slices' totals are summed first, and each slice then counts on from its offset. The cuts
+follow the distribution of the source's keys, which its qualities give, so that slices
+hold about equally many documents however many of them are poor.
 
 Defined results: a null or empty text has size 0; null is a source of its own, the
 last one; rows with equal ids share one key; a null id gets a fixed key; an empty
@@ -16,7 +18,7 @@ table gives an empty result; a null or non-positive quality counts as the least
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.session import new_work_dir
@@ -32,6 +34,8 @@ MOST_EPOCHS = 2.0
 #: Documents of a source that one slice holds on average.
 SLICE_ROWS = 5_000
 LEAST_QUALITY = 1e-6
+#: Qualities whose logarithms times this round to one number count as equal when slices are cut.
+QUALITY_STEPS = 8
 
 
 def source_targets(totals: DataFrame) -> DataFrame:
@@ -60,6 +64,12 @@ def source_targets(totals: DataFrame) -> DataFrame:
     return leveled.select(*totals.columns, F.least("cap", shared).alias("target"))
 
 
+def _key_share(key: Column, levels: Column) -> Column:
+    """The expected share of a source's keys below this one; ``levels`` lists its qualities with their numbers of documents."""
+    below = F.aggregate(levels, F.lit(0.0), lambda total, x: total + x["n"] * (1 - F.exp(-key * F.exp(x["level"] / QUALITY_STEPS))))
+    return below / F.aggregate(levels, F.lit(0.0), lambda total, x: total + x["n"])
+
+
 def plan_mix(
     spark: SparkSession,
     docs: DataFrame,
@@ -80,23 +90,27 @@ def plan_mix(
     folder while the plan is built.
     """
     quality = F.col(quality_col).cast("double") if quality_col else F.lit(1.0)
+    quality = F.greatest(F.coalesce(quality, F.lit(LEAST_QUALITY)), F.lit(LEAST_QUALITY))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col).cast("string")), 11) + 0.5) / float(1 << 53)
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (-F.log(uniform) / F.greatest(F.coalesce(quality, F.lit(LEAST_QUALITY)), F.lit(LEAST_QUALITY))).alias("key"),
-    )
+        (-F.log(uniform)).alias("drawn"),
+        quality.alias("quality"),
+    ).select("id", "source", "size", (F.col("drawn") / F.col("quality")).alias("key"), F.round(F.log("quality") * QUALITY_STEPS).cast("int").alias("level"))
     out = new_work_dir(spark, "mix-sizes")
     sized.write.parquet(out)
     sized = spark.read.schema(sized.schema).parquet(out)
 
-    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")))
+    by_level = sized.groupBy("source", "level").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    levels = F.sort_array(F.collect_list(F.struct("level", "n")))
+    sources = source_targets(by_level.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("n").alias("docs"), levels.alias("levels")))
     sources = sources.withColumnRenamed("source", "of")
     slices = F.ceil(F.col("docs") / SLICE_ROWS)
-    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn(
-        "slice", F.floor(slices * (1 - F.exp(-F.col("key"))))
-    )
+    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn(
+        "slice", F.floor(slices * _key_share(F.col("key"), F.col("levels")))
+    ).drop("of", "level", "levels")
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("source", "slice").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("of"), F.col("slice").alias("part"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")

@@ -1,0 +1,53 @@
+"""A quality weight per document from the look of its text, by built-in functions only.
+
+Each text is measured by a few shares, such as the share of its words that are plain or that
+repeat the word before. Every measure falls into one of ``BINS`` bins, and naive Bayes counts
+on labelled documents tell how much each bin speaks for a good text.
+
+Defined results: a null or empty text is measured as one without words; documents without a
+label don't teach; without labels of both classes all documents weigh about the same.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MEASURES, BINS = 6, 12
+
+
+def _bins(text: Column) -> Column:
+    """One number per measure: the bin, counted on from those of the measures before."""
+    text = F.coalesce(text, F.lit(""))
+    words = F.regexp_count(text, F.lit(r"\S++"))
+
+    def share(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern)) / F.greatest(words, F.lit(1))
+
+    measures = [
+        F.log2(words + 1),
+        share(r"(?<!\S)\p{L}++[\p{P}]?+(?!\S)") * (BINS - 1),
+        F.sqrt(share(r"(?<!\S)(\S++)\s++\1(?!\S)")) * BINS,
+        F.sqrt(share(r"[.!?。](?!\S)")) * BINS,
+        F.sqrt(share(r"[^\p{L}\s.,]++")) * BINS / 2,
+        F.length(text) / (words + 1),
+    ]
+    return F.array(*(F.least(F.floor(m), F.lit(BINS - 1)).cast("int") + i * BINS for i, m in enumerate(measures)))
+
+
+def with_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with ``quality``, 0 to 1, learned from labels (doc_id, quality 0 or 1).
+
+    The labelled texts are counted when this is called; the counts are a few dozen rows.
+    """
+    marks = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("labelled id"), F.col("quality").alias("label"))
+    # Labels grow with the corpus, so they are matched by a shuffle at every size.
+    seen = docs.select(F.col(id_col).alias("id"), _bins(F.col(text_col)).alias("bins")).join(marks.hint("merge"), F.col("id") == F.col("labelled id"))
+    counted = seen.select("label", F.explode("bins").alias("bin")).groupBy("bin").agg(F.sum("label").alias("good"), F.count("*").alias("all")).collect()
+    good, bad = {r.bin: r.good for r in counted}, {r.bin: r["all"] - r.good for r in counted}
+    goods, bads = (sum(n for b, n in side.items() if b < BINS) for side in (good, bad))
+    speaks = [
+        F.log(F.lit((good.get(b, 0) + 1) / (goods + BINS) / ((bad.get(b, 0) + 1) / (bads + BINS)))) for b in range(MEASURES * BINS)
+    ]
+    odds = F.aggregate(_bins(F.col(text_col)), F.log(F.lit((goods + 1) / (bads + 1))), lambda total, b: total + F.get(F.array(*speaks), b))
+    return docs.withColumn("quality", 1 / (1 + F.exp(-odds)))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from spindle.llm.chat import conversation_digests, format_conversations, read_windows
 from spindle.llm.components import connected_components
 from spindle.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, likeness, winnow
+from spindle.llm.jobs import mixed_sources
 from spindle.llm.main_text import main_text
-from spindle.llm.mixing import mix, plan_mix
+from spindle.llm.mixing import _key_share, mix, plan_mix
 from spindle.llm.near_duplicates import near_duplicates, one_of_each, shingles
 from spindle.llm.packing import Limits, Packer, Piece, pack_documents
 from spindle.llm.quality import quality_score, train
@@ -176,6 +177,22 @@ def test_repeated_rows_stay_within_the_epochs(spark):
     assert all(0 <= r.taken <= 2 * r["size"] for r in plan)
 
 
+def test_better_documents_are_drawn_first(spark, scratch_dir):
+    rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", " $$$ "), "a" if i < 200 else "b") for i in range(800)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(0, 800, 3)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    plan = mixed_sources(spark, scratch_dir).where("target % source_size > 0").collect()
+    good, poor = ([r.copies for r in plan if r.doc_id % 2 == side] for side in (1, 0))
+    assert sum(good) / len(good) > sum(poor) / len(poor) + 0.2
+
+
+def test_slices_of_mostly_poor_documents_are_even(spark):
+    levels = F.expr("array(named_struct('level', -40, 'n', 900), named_struct('level', 0, 'n', 100))")
+    key = -F.log((F.col("id") * 7919 % 1000 + 0.5) / 1000) / F.when(F.col("id") < 900, F.exp(F.lit(-5.0))).otherwise(1.0)
+    slices = spark.range(1000).groupBy(F.floor(_key_share(key, levels) * 10)).count().collect()
+    assert len(slices) == 10 and max(r["count"] for r in slices) < 150
+
+
 # -- quality --------------------------------------------------------------------------
 
 
