@@ -3,7 +3,8 @@
 A page is cut into blocks of text at its block-level tags. What the markup itself names as
 something else (menus, footers, sidebars, forms, adverts, notices, comments, scripts) is left
 out, and an ``<article>`` or ``<main>`` is taken as it stands: two pages with the same article
-both keep it.
+both keep it. An article inside a wrapper that is named so, or inside a form, counts where the
+page has no other; a page that stands in a form as a whole is read as if the form weren't there.
 
 Many pages mark neither. For them the token streams of a host's pages are concatenated and
 sorted as a suffix array. Substrings that recur on several distinct pages are template
@@ -41,20 +42,24 @@ COVERED = 0.8
 
 #: Elements whose content is no text, and elements that hold no main text.
 RAW = frozenset("script style template textarea title noscript iframe svg".split())
-ASIDE = frozenset("nav footer aside form menu dialog button select".split())
+ASIDE = frozenset("nav footer aside menu dialog button select".split())
 #: Elements without content or without a break in the text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var".split()
 )
-#: Words in class, id or role that name something other than main text.
+#: Names in class, id or role of something other than main text: whole names, so that ``has-sidebar`` is none.
+COMMENTS = r"comments?|commentlist|disqus|repl(?:y|ies)|respond"
+ASIDE_WORDS = (
+    rf"(?:{COMMENTS}|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|disclaimer|newsletter|subscri\w+|sign-?up|"
+    r"side-?bar|complementary|menu|nav|navbar|navigation|breadcrumbs?|share|social|"
+    r"related|recommended|pop-?up|modal|footer|contentinfo|login|search|toolbar|pagination|widget)"
+)
 ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|disclaimer|newsletter|subscri\w+|sign-?up|"
-    r"side-?bar|complementary|menu|nav|navbar|navigation|breadcrumbs?|comments?|commentlist|disqus|repl(?:y|ies)|respond|share|social|"
-    r"related|recommended|pop-?up|modal|footer|contentinfo|login|search|toolbar|pagination|widget)(?![a-z])",
-    re.I,
+    rf"(?<![^\s\"'=]){ASIDE_WORDS}(?:[-_]+(?:{ASIDE_WORDS}|area|bar|box|buttons?|form|icons?|items?|links?|list|posts?|section|text))*(?![^\s\"'])", re.I
 )
+COMMENT_NAMES = re.compile(rf"(?<![^\s\"'=])(?:{COMMENTS})(?![a-z])", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 MAIN_ROLE = re.compile(r"role\s*=\s*[\"']?main|itemprop\s*=\s*[\"']?articleBody", re.I)
@@ -62,15 +67,17 @@ TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)
 
 #: How surely a block is main text: nothing says so, inside <main>, inside <article>.
 PLAIN, MAIN, ARTICLE = 0, 1, 2
+#: What a block stands in: nothing else, an article inside a wrapper, a form, a wrapper named as something else, something else for sure.
+CLEAR, WRAPPED, FORM, NAMED, OTHER = range(5)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, int, bool]]:
-    """Blocks of text in page order: the text, how surely it is main text, and whether it is something else."""
+def page_blocks(html: str | None) -> list[tuple[str, int, int]]:
+    """Blocks of text in page order: the text, how surely it is main text, and what it stands in."""
     html = html or ""
-    blocks: list[tuple[str, int, bool]] = []
+    blocks: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    level, other = PLAIN, False
-    opened: list[tuple[str, int, bool]] = []  # open elements, with the state outside them
+    level, other = PLAIN, CLEAR
+    opened: list[tuple[str, int, int]] = []  # open elements, with the state outside them
 
     def end_block() -> None:
         text = "".join(parts)
@@ -115,24 +122,27 @@ def page_blocks(html: str | None) -> list[tuple[str, int, bool]]:
             end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
             at = end.start() if end else size
             continue
-        named = "".join(NAMES.findall(attributes)) if attributes else ""
-        aside = name in ASIDE or bool(attributes and (ASIDE_NAMES.search(named) or HIDDEN.search(attributes)))
-        aside = aside or (name == "header" and level == PLAIN)
+        named = " ".join(NAMES.findall(attributes)) if attributes else ""
+        aside = FORM if name == "form" else CLEAR
+        if named and ASIDE_NAMES.search(named):
+            aside = OTHER if COMMENT_NAMES.search(named) else NAMED
+        if name in ASIDE or (name == "header" and level == PLAIN) or (attributes and HIDDEN.search(attributes)):
+            aside = OTHER
         if name in INLINE:
             if aside:
                 end_block()
                 opened.append((name, level, other))
-                other = True
+                other = max(other, aside)
             continue
         end_block()
         if name == "body":
             continue
         opened.append((name, level, other))
-        other = other or aside
-        if name == "article":
-            level = ARTICLE
-        elif name == "main" or MAIN_ROLE.search(attributes):
-            level = max(level, MAIN)
+        marks = ARTICLE if name == "article" else MAIN if name == "main" or MAIN_ROLE.search(attributes) else PLAIN
+        if marks > level and other in (FORM, NAMED):
+            other = WRAPPED
+        other = max(other, aside)
+        level = max(level, marks)
     end_block()
     return blocks
 
@@ -140,11 +150,19 @@ def page_blocks(html: str | None) -> list[tuple[str, int, bool]]:
 def split_page(html: str | None) -> tuple[str | None, str]:
     """The marked main text, or None where the page marks none, and the other text, both with two line feeds between blocks."""
     blocks = page_blocks(html)
-    best = max((level for _, level, other in blocks if not other), default=PLAIN)
+
+    def marked(place: int) -> tuple[int, str]:
+        best = max((level for _, level, other in blocks if other == place), default=PLAIN)
+        return best, "\n\n".join(text for text, level, other in blocks if level == best and other == place)
+
+    best, text = marked(CLEAR)
+    inner, inner_text = marked(WRAPPED)
+    # Beside an article, those in wrappers are teasers; beside <main> alone, the longer text is the main one.
+    if inner > best and (best == PLAIN or len(inner_text) > len(text)):
+        best, text = inner, inner_text
     if best == PLAIN:
-        return None, "\n\n".join(text for text, _, other in blocks if not other)
-    marked = "\n\n".join(text for text, level, other in blocks if level == best and not other)
-    return marked, "\n\n".join(text for text, level, other in blocks if level == PLAIN or other)
+        return None, text or marked(FORM)[1]
+    return text, "\n\n".join(text for text, level, other in blocks if level == PLAIN or other > WRAPPED)
 
 
 def suffix_classes(tokens: np.ndarray, run: int) -> np.ndarray:

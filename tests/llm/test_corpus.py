@@ -17,7 +17,7 @@ from spindle.llm.chat import conversation_digests, format_conversations, read_wi
 from spindle.llm.components import connected_components
 from spindle.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, likeness, winnow
 from spindle.llm.jobs import mixed_sources
-from spindle.llm.main_text import main_text
+from spindle.llm.main_text import main_text, split_page
 from spindle.llm.mixing import _key_share, mix, plan_mix
 from spindle.llm.near_duplicates import near_duplicates, one_of_each, shingles
 from spindle.llm.packing import Limits, Packer, Piece, pack_documents
@@ -129,6 +129,20 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert (found[12].text, found[13].text, found[14].text) == ("", "a < b", "Home News Sport Weather Contact us today")
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class=no-sidebar", "div class='sidebar widget'", "form id=page", "div id=search"])
+def test_wrapped_articles_are_main_text(wrapper):
+    end = wrapper.split()[0]
+    page = f"<p>top</p><{wrapper}><div class='menu'>Home</div><article>Story<div class='share'>Send</div></article></{end}>"
+    assert split_page(page)[0] == "Story"
+    assert split_page(f"<article>First</article>{page.replace('no-', '').replace('has-', '')}")[0] == "First"
+
+
+def test_wrapped_pages_without_an_article_keep_their_text():
+    assert split_page("<div class='no-sidebar'><p>Story</p><div class='related-posts'>More</div></div>") == (None, "Story")
+    assert split_page("<form><p>Story</p><nav>Menu</nav></form>") == (None, "Story")
+    assert split_page("<main>Story<div class='comments'><article>A much longer comment</article></div></main>")[0] == "Story"
+
+
 # -- fingerprints ---------------------------------------------------------------------
 
 
