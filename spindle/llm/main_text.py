@@ -11,7 +11,8 @@ sorted as a suffix array. Substrings that recur on several distinct pages are te
 text; blocks that they cover are removed, and the unique runs remain. The streams also hold
 the text around the marked articles of the host's other pages, which shows the template.
 
-A host with much text is dealt to several tasks; each sees enough pages to know the template.
+A host with much text is dealt to several tasks. Their counts of pages per substring are added
+up first, so that a block is judged by all pages of its host, however many there are.
 
 Defined results: a null or empty page has an empty text; a null URL counts as an empty host;
 a page of repeated text only keeps all of it; unclosed and stray tags are read as browsers
@@ -22,6 +23,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -33,10 +36,12 @@ from spindle.session import new_work_dir
 
 #: Characters of HTML of one host that a task takes together.
 GROUP_CHARS = 16_000_000
-#: Tokens of the shortest substring that counts as repeated; a power of two.
-RUN = 4
-#: Share of a group's pages on which template text occurs, and the least number of them.
-PAGE_SHARE, LEAST_PAGES = 0.1, 2
+#: Tokens of the shortest substring that counts as repeated, with the breaks between blocks; a power of two.
+RUN = 8
+#: Distinct pages of a host on which template text occurs, at the least.
+LEAST_PAGES = 2
+#: The token between blocks, which no word equals.
+BREAK = "\n\n"
 #: A block goes when repeated substrings cover this share of its tokens.
 COVERED = 0.8
 
@@ -180,46 +185,89 @@ def suffix_classes(tokens: np.ndarray, run: int) -> np.ndarray:
     return ranks
 
 
-def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, least_pages: int, run: int = RUN) -> np.ndarray:
-    """Which tokens lie in a substring of ``run`` or more tokens found on ``least_pages`` distinct pages.
-
-    ``pages`` numbers each token's page; negative tokens separate pages and match nothing.
-    """
-    if len(tokens) < run:
-        return np.zeros(len(tokens), dtype=bool)
-    classes = suffix_classes(tokens, run)
+def run_starts(tokens: np.ndarray, run: int = RUN) -> np.ndarray:
+    """Where ``run`` tokens of one page begin; negative tokens separate pages."""
     inside = np.ones(len(tokens), dtype=bool)
     for i in range(run):
-        inside[: len(tokens) - i] &= tokens[i:] >= 0
-        inside[len(tokens) - i :] = False
-    found = np.unique(np.stack([classes[inside], pages[inside]]), axis=1)[0]
-    starts = inside & (np.bincount(found, minlength=len(tokens))[classes] >= least_pages)
+        inside[: max(0, len(tokens) - i)] &= tokens[i:] >= 0
+        inside[max(0, len(tokens) - i) :] = False
+    return inside
+
+
+def pages_per_class(classes: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct classes and on how many distinct pages each occurs."""
+    order = np.lexsort((pages, classes))
+    classes, pages = classes[order], pages[order]
+    new = np.ones(len(classes), dtype=bool)
+    new[1:] = (classes[1:] != classes[:-1]) | (pages[1:] != pages[:-1])
+    return np.unique(classes[new], return_counts=True)
+
+
+def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, known: np.ndarray, run: int = RUN) -> np.ndarray:
+    """Which tokens lie in a substring of ``run`` or more tokens found on ``LEAST_PAGES`` distinct pages.
+
+    ``pages`` numbers each token's page, and ``known`` marks where substrings start that
+    are repeated on pages elsewhere.
+    """
+    classes, inside = suffix_classes(tokens, run), run_starts(tokens, run)
+    found, counts = pages_per_class(classes[inside], pages[inside])
+    starts = inside & (np.isin(classes, found[counts >= LEAST_PAGES]) | known)
     covered = starts.copy()
-    for i in range(1, run):
+    for i in range(1, min(run, len(tokens))):
         covered[i:] |= starts[:-i]
     return covered
 
 
-def without_template(streams: list[str], wanted: list[bool]) -> list[str | None]:
-    """Unique blocks of the wanted pages; blocks that repeated substrings cover are removed."""
-    words: dict[str, int] = {}
-    tokens: list[int] = []
-    pages: list[int] = []
-    spans: list[list[tuple[int, int]]] = []
-    for page, stream in enumerate(streams):
-        spans.append([])
-        for block in stream.split("\n\n"):
-            ids = [words.setdefault(w, len(words)) for w in block.split()]
-            spans[-1].append((len(tokens), len(tokens) + len(ids)))
-            tokens += ids
-        tokens.append(-1 - page)
-        pages += [page] * (len(tokens) - len(pages))
-    least = max(LEAST_PAGES, int(np.ceil(PAGE_SHARE * len(streams))))
-    covered = np.concatenate(([0], np.cumsum(repeated_tokens(np.array(tokens), np.array(pages), least))))
+@dataclass(frozen=True)
+class Streams:
+    """The tokens of several pages, each token's page, the span of each page's blocks and the words by number."""
+
+    tokens: np.ndarray
+    pages: np.ndarray
+    spans: list[list[tuple[int, int]]]
+    words: list[str]
+
+    @classmethod
+    def read(cls, texts: list[str]) -> Streams:
+        words: dict[str, int] = {BREAK: 0}
+        tokens: list[int] = []
+        pages: list[int] = []
+        spans: list[list[tuple[int, int]]] = []
+        for page, text in enumerate(texts):
+            spans.append([])
+            tokens.append(0)
+            for block in text.split(BREAK):
+                ids = [words.setdefault(w, len(words)) for w in block.split()]
+                spans[-1].append((len(tokens), len(tokens) + len(ids)))
+                tokens += [*ids, 0]
+            tokens.append(-1 - page)
+            pages += [page] * (len(tokens) - len(pages))
+        return cls(np.array(tokens, dtype=np.int64), np.array(pages, dtype=np.int64), spans, list(words))
+
+    def run_hashes(self) -> np.ndarray:
+        """A 64-bit hash of the ``RUN`` tokens from each position on, the same in every task."""
+        words = np.array([int.from_bytes(blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little") for w in self.words], dtype=np.uint64)
+        own = words[np.maximum(self.tokens, 0)]
+        hashes = np.zeros(len(own), dtype=np.uint64)
+        for i in range(min(RUN, len(own))):
+            hashes[: len(own) - i] = hashes[: len(own) - i] * np.uint64(0x9E3779B97F4A7C15) + own[i:]
+        return hashes.view(np.int64)
+
+
+def without_template(texts: list[str], wanted: list[bool], common: np.ndarray) -> list[str | None]:
+    """Unique blocks of the wanted pages; blocks that repeated substrings cover are removed.
+
+    ``common`` holds the hashes of substrings that are repeated over several tasks' pages.
+    """
+    if not any(wanted):
+        return [None] * len(texts)
+    streams = Streams.read(texts)
+    known = np.isin(streams.run_hashes(), common) if len(common) else np.zeros(len(streams.tokens), dtype=bool)
+    covered = np.concatenate(([0], np.cumsum(repeated_tokens(streams.tokens, streams.pages, known))))
     out: list[str | None] = []
-    for stream, blocks, needed in zip(streams, spans, wanted):
-        kept = [t for t, (a, b) in zip(stream.split("\n\n"), blocks) if covered[b] - covered[a] < COVERED * (b - a)]
-        out.append(("\n\n".join(kept) or stream) if needed else None)
+    for text, blocks, needed in zip(texts, streams.spans, wanted):
+        kept = [t for t, (a, b) in zip(text.split(BREAK), blocks) if covered[b] - covered[a] < COVERED * (b - a)]
+        out.append((BREAK.join(kept) or text) if needed else None)
     return out
 
 
@@ -228,7 +276,8 @@ def main_text(
 ) -> DataFrame:
     """One row per page: its id, URL and main ``text``, blocks joined by two line feeds.
 
-    The sizes of large hosts are measured first and written to the checkpoint folder.
+    The sizes of large hosts are measured first and written to the checkpoint folder, and
+    so are the counts of their substrings.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^:]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
@@ -237,7 +286,7 @@ def main_text(
     rows.groupBy("host").agg(tasks.alias("tasks")).where("tasks > 1").write.parquet(out)
     large = spark.read.schema("host string, tasks int").parquet(out)
     part = F.pmod(F.xxhash64(F.col("id").cast("string")), F.coalesce("tasks", F.lit(1)))
-    dealt = rows.join(large, "host", "left").select("id", "url", "html", "host", part.alias("part"))
+    dealt = rows.join(large, "host", "left").select("id", "url", "html", "host", part.alias("part"), "tasks")
     id_type = pages.schema[id_col].dataType.simpleString()
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,11 +294,26 @@ def main_text(
             frame[["text", "around"]] = pd.DataFrame([split_page(h) for h in frame.pop("html")], columns=["text", "around"], index=frame.index)
             yield frame
 
-    def clean(frame: pd.DataFrame) -> pd.DataFrame:
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        streams = Streams.read(frame["around"].tolist())
+        inside = run_starts(streams.tokens)
+        runs, counts = pages_per_class(streams.run_hashes()[inside], streams.pages[inside])
+        return pd.DataFrame({"run": runs, "pages": counts}).assign(host=frame["host"].iloc[0], part=frame["part"].iloc[0])
+
+    def clean(frame: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
         unmarked = frame["text"].isna()
-        found = without_template(frame["around"].tolist(), unmarked.tolist())
+        found = without_template(frame["around"].tolist(), unmarked.tolist(), common["run"].to_numpy(dtype=np.int64))
         return pd.DataFrame({"id": frame["id"], "url": frame["url"], "text": frame["text"].where(~unmarked, pd.Series(found, index=frame.index))})
 
-    split = dealt.mapInPandas(read, f"id {id_type}, url string, host string, part long, text string, around string")
-    texts = split.groupBy("host", "part").applyInPandas(clean, f"id {id_type}, url string, text string")
+    def split(rows: DataFrame) -> DataFrame:
+        return rows.drop("tasks").mapInPandas(read, f"id {id_type}, url string, host string, part long, text string, around string")
+
+    counts_schema = "host string, part long, run long, pages long"
+    out = new_work_dir(spark, "host-substrings")
+    split(dealt.where("tasks > 1")).groupBy("host", "part").applyInPandas(count, counts_schema).write.parquet(out)
+    counts = spark.read.schema(counts_schema).parquet(out)
+    shared = counts.groupBy("host", "run").agg(F.sum("pages").alias("all"), F.count("*").alias("parts"))
+    shared = shared.where((F.col("all") >= LEAST_PAGES) & (F.col("parts") > 1)).select("host", "run")
+    common = counts.join(shared, ["host", "run"]).select("host", "part", "run")
+    texts = split(dealt).groupBy("host", "part").cogroup(common.groupBy("host", "part")).applyInPandas(clean, f"id {id_type}, url string, text string")
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

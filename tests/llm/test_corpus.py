@@ -143,6 +143,15 @@ def test_wrapped_pages_without_an_article_keep_their_text():
     assert split_page("<main>Story<div class='comments'><article>A much longer comment</article></div></main>")[0] == "Story"
 
 
+@pytest.mark.parametrize("group_chars", [16_000_000, 2_000])
+def test_blocks_on_two_pages_go_on_hosts_of_every_size(spark, monkeypatch, group_chars):
+    monkeypatch.setattr("spindle.llm.main_text.GROUP_CHARS", group_chars)
+    notice = "<div>The office is closed on all public holidays</div>"
+    rows = [(i, f"http://h.example/{i}", f"<p>{prose(i, 40)}</p>{notice if i in (3, 30) else ''}") for i in range(60)]
+    found = rows_of(main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert {i: r.text for i, r in found.items()} == {i: prose(i, 40) for i in range(60)}
+
+
 # -- fingerprints ---------------------------------------------------------------------
 
 
