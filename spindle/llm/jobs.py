@@ -10,7 +10,9 @@ from spindle.llm.mixing import plan_mix
 from spindle.llm.near_duplicates import near_duplicates
 from spindle.llm.packing import pack_documents
 from spindle.llm.quality import GOOD_SCORE, is_held_out, quality_score, train_on_labels
+from spindle.llm.ranked_search import ranked_search
 from spindle.llm.repeated_lines import remove_repeated_lines
+from spindle.llm.similar_vectors import near_vectors
 from spindle.llm.surface_quality import with_quality
 from spindle.llm.top_k import top_k
 from spindle.llm.url_rules import HostRule, judge_urls
@@ -78,3 +80,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
     return near_duplicates(spark, corpus_table(spark, root, "documents"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search(spark, corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its number of near duplicates of the same label and the group they form."""
+    return near_vectors(spark, corpus_table(spark, root, "embeddings"))
