@@ -18,13 +18,11 @@ def json_object(data: Column) -> Column:
     """The decoded payload as ``map<string, variant>``, or NULL when it is not a JSON object."""
     raw = F.when(data.rlike(_PADDED_BASE64), F.try_to_binary(data, F.lit("base64")))
     text = raw.cast("string")
-    # The parser stops after the first value. Inside a wrapper with a last member of its own,
-    # anything that follows the payload breaks the wrapper or adds a third member.
-    wrapped = F.concat(F.lit('{"payload":'), text, F.lit(',"payload end":true}'))
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(wrapped))
-    members = F.try_variant_get(parsed, "$", "map<string,variant>")
-    whole = (F.size(members) == 2) & members.getItem("payload end").isNotNull()
-    return F.when(whole, F.try_variant_get(members.getItem("payload"), "$", "map<string,variant>"))
+    # The parser stops after the first value, so leftovers have to break what stands around it.
+    # What could go on or close an object can't do so in a list, and the other way round.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    parsed = F.when(F.is_valid_utf8(text) & alone, F.try_parse_json(F.concat(F.lit('{"payload":'), text, F.lit("}"))))
+    return F.try_variant_get(parsed, "$.payload", "map<string,variant>")
 
 
 def string_member(obj: Column, name: str) -> Column:

@@ -23,14 +23,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def _hadoop_path(spark: SparkSession, text: str):
+    """A path and its file system, as Spark's own readers see them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(text)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, text: str) -> bool:
+    """Whether a file or folder exists; one that can't be looked up raises an error."""
+    path, files = _hadoop_path(spark, text)
+    return files.exists(path)
+
+
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """The folder that a stream of the table watches, and the file name it is limited to.
 
     A table stored as a folder of files is watched itself; one stored as a single file is
     picked out of ``root``.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, files = _hadoop_path(spark, table_path(root, name))
     if files.getFileStatus(path).isDirectory():
         return table_path(root, name), None
     return root, f"{name}.parquet"

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+from dataclasses import replace
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from spindle import jobs
 from spindle.functions.dates import local_timestamp_text
 from spindle.functions.messages import integer_member, json_object
 from spindle.plans.reports import ReportInputs
-from spindle.plans.runs import run_daily_reports, run_tenant_reports
+from spindle.plans.runs import run_daily_reports, run_tenant_reports, stored_reports
+from spindle.plans.store import ReportStore
 from spindle.sources.tables import ReportTables
 from tests.conftest import data_dir
 
@@ -27,24 +30,67 @@ def trigger(spark, *messages):
 
 def test_daily_runs_share_a_root(spark, scratch_dir):
     inputs = ReportInputs.from_tables(ReportTables(spark, data_dir("sf0.001")))
+    status = "message_id string, status string, report_date date"
 
     def run(*messages):
         return {r.message_id for r in run_daily_reports(spark, trigger(spark, *messages), inputs, scratch_dir).collect()}
 
-    def files(day):
-        found = spark.read.parquet(f"{scratch_dir}/export/detail").where(F.col("report_date") == day)
-        return {r[0] for r in found.select(F.input_file_name()).distinct().collect()}
+    def rows():
+        return {tuple(r)[:2]: tuple(r)[2:] for r in stored_reports(spark, scratch_dir).collect()}
 
     assert run(("one", "2026-03-10"), ("bad one", None)) == {"one", "bad one"}
-    first = files("2026-03-10")
+    first = rows()
     assert run(("two", "2026-03-11")) == {"two"}
-    assert first and files("2026-03-10") == first
+    both = rows()
+    assert first and len(both) > len(first) and first.items() <= both.items()
     assert run(("three", "2026-03-10"), ("bad two", None)) == {"three", "bad two"}
-    assert not files("2026-03-10") & first
-    kept = {r.message_id for r in spark.read.parquet(f"{scratch_dir}/status").select("message_id").distinct().collect()}
+    assert rows() == {day: (mails + (day in first), *sheets) for day, (mails, *sheets) in both.items()}
+    kept = {r.message_id for r in ReportStore(spark, scratch_dir).messages("status", status).select("message_id").distinct().collect()}
     assert kept == {"one", "two", "three", "bad one", "bad two"}
 
 
+def test_reruns_leave_only_the_last_state(spark, scratch_dir):
+    tables = ReportTables(spark, data_dir("sf0.001"))
+    full = ReportInputs.from_tables(tables)
+    no_breaks = replace(full, worktimes=full.worktimes.where("type_cd != 'BRK'"))
+    no_summary = replace(full, lot_reports=full.lot_reports.where("ent_id = 1"))
+    nothing = replace(full, lot_reports=full.lot_reports.where("false"))
+    messages = trigger(spark, ("again", "2026-03-10"))
+
+    def held(inputs, root):
+        run_daily_reports(spark, messages, inputs, root)
+        return {tuple(r) for r in stored_reports(spark, root).collect()}
+
+    before = held(full, scratch_dir)
+    assert len(before) > 1 and any(row[-1] for row in before)
+    for number, inputs in enumerate((no_breaks, no_summary, nothing)):
+        after = held(inputs, scratch_dir)
+        assert after == held(inputs, f"{scratch_dir}/alone{number}")
+    assert not after
+    assert held(full, scratch_dir) == before
+
+
+def test_a_day_stays_while_another_message_asks_for_it(spark, scratch_dir):
+    full = ReportInputs.from_tables(ReportTables(spark, data_dir("sf0.001")))
+    run_daily_reports(spark, trigger(spark, ("one", "2026-03-10"), ("two", "2026-03-10")), full, scratch_dir)
+    days = {tuple(r)[:2]: r for r in stored_reports(spark, scratch_dir).collect()}
+    run_daily_reports(spark, trigger(spark, ("one", "2026-03-11")), full, scratch_dir)
+    later = {tuple(r)[:2]: r for r in stored_reports(spark, scratch_dir).collect()}
+    for day, row in days.items():
+        assert row.mails == 2 and later[day] == Row(**{**row.asDict(), "mails": 1})
+
+
+def test_an_unfinished_run_changes_nothing(spark, scratch_dir):
+    store, days = ReportStore(spark, scratch_dir), "report_date date, ent_id bigint, row_no int"
+    rows = spark.createDataFrame([(dt.date(2026, 3, 10), 1, n) for n in range(3)], days)
+    for number, committed in enumerate((True, False)):
+        run = store.new_run()
+        store.write_days(run, "sheet", rows.where(F.col("row_no") >= number))
+        if committed:
+            store.commit(run, days=rows)
+    assert store.days("sheet", days).count() == 3
+
+
 def test_tenant_reports_run_twice_in_a_root(spark, scratch_dir):
     tables = ReportTables(spark, data_dir("sf0.001"))
     inputs, requests = ReportInputs.from_tables(tables), tables.report_requests.limit(20)
@@ -63,7 +109,9 @@ def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
 
 
 def test_only_whole_objects_are_messages(spark):
-    texts = {'{"ent_id":1}': 1, ' {"ent_id":1} ': 1, '{"ent_id":1} x': None, '{"ent_id":1}{"a":2}': None, '{"ent_id":1},"b":2': None, "[1]": None, "": None}
+    texts = {'{"ent_id":1}': 1, ' {"ent_id":1} ': 1, '{"ent_id":1} x': None, '{"ent_id":1}{"a":2}': None, '{"ent_id":1},"b":2': None, "[1]": None, "": None,
+             '{"ent_id":1},"payload end":true} junk': None, '{"ent_id":1}} junk': None, '{"ent_id":1},0] junk': None, '{"ent_id":1}] junk': None,
+             '{"ent_id":1},"a":2} junk': None, '{"ent_id":1},': None, '{"ent_id":{"a":[1,"]},0]"]},"ent_id2":1}': None, '{"a":"}],0]","ent_id":1}': 1}
     rows = [(base64.b64encode(t.encode()).decode(), want) for t, want in texts.items()]
     rows.append((rows[0][0] + "\n", None))
     found = spark.createDataFrame(rows, "data string, want int").withColumn("got", integer_member(json_object(F.col("data")), "ent_id"))
