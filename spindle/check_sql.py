@@ -29,15 +29,20 @@ def _add_part(name: str, parts: dict[str, str]) -> None:
         parts[name] = text.rstrip()
 
 
+def shared_sql(*names: str) -> str:
+    """The ``WITH`` clause of the named shared parts and all that they build on."""
+    parts: dict[str, str] = {}
+    for name in names:
+        _add_part(name, parts)
+    return "WITH\n" + ",\n".join(parts.values())
+
+
 def load_sql(package: str, name: str) -> str:
     """The whole statement of ``<name>.sql`` in ``spindle.<package>``."""
     bases, text = _read(package, name)
-    parts: dict[str, str] = {}
-    for base in bases:
-        _add_part(base, parts)
-    if not parts:
+    if not bases:
         return text
-    shared = "WITH\n" + ",\n".join(parts.values())
+    shared = shared_sql(*bases)
     own = re.search(r"^WITH\n", text, re.MULTILINE)
     if own:
         return f"{text[:own.start()]}{shared},\n{text[own.end():]}"

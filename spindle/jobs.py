@@ -10,6 +10,9 @@ result leaves the library, so that engines with different summation orders agree
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +24,18 @@ from spindle.operators import breaks, codes, cycles, lot_stats, requests, summar
 from spindle.operators.availability import detail_counts, report_availability as availability_table
 from spindle.operators.joins import materialise
 from spindle.plans import detail as detail_plan
-from spindle.plans import audits, machine_reports, reports, runs
+from spindle.plans import audits, machine_load, machine_reports, repairs, reports, runs
 from spindle.plans.export import read_partitioned, write_partitioned
+from spindle.plans.single_report import single_report
 from spindle.session import new_work_dir
 from spindle.sources.cycle_log import load_cycle_log
 from spindle.sources.tables import ReportTables, stream_source, table_path
 from spindle.streaming.cycles import stream_cycle_table, stream_detail_table
 from spindle.streaming.messages import stream_requests, stream_runs
 
-#: Tenant whose cycles ``tenant_cycles`` selects.
+#: Tenant whose cycles ``tenant_cycles`` selects, and whose report of one day ``report_prune`` builds.
 CHOSEN_TENANT = 1
+CHOSEN_DAY = date(2026, 3, 5)
 #: Greeting of ``mail_text``.
 GREETING = reports.DEFAULT_GREETING
 
@@ -469,6 +474,43 @@ def production_runs(spark: SparkSession, root: str) -> DataFrame:
     return machine_reports.production_runs(_flagged(spark, root))
 
 
+def hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return machine_load.hourly_load(t.cycles, t.tenants, t.machines)
+
+
+def program_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return machine_load.program_comparison(t.cycles, t.tenants, t.machines)
+
+
+def summary_completion(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary completed from the log, as a table; requests for reports held back are written as messages."""
+    completed = materialise(repairs.completed_summary(_inputs(spark, root)))
+    audits.correction_requests(repairs.held_back_days(completed)).write.parquet(new_work_dir(spark, "completion-requests"))
+    return completed
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Recover quarantined cycles with misspelt tenant codes: rewrites the reports they reach and the quarantine."""
+    judged, detail = repairs.replay_quarantine(_inputs(spark, root))
+    reports_path = new_work_dir(spark, "replayed-detail")
+    write_partitioned(detail, reports_path)
+    left = judged.where("outcome != 'recovered'").select("seq", "ent_code", "mkey", "start_ts", "outcome")
+    left.write.partitionBy("outcome").parquet(new_work_dir(spark, "quarantine"))
+    marks = read_partitioned(spark, reports_path, detail.schema).select("ent_id", "seq", "is_first", "is_outlier")
+    return judged.join(marks, ["ent_id", "seq"], "left").select(
+        "seq", "reason", "outcome", "ent_id", "report_date", "is_first", "is_outlier"
+    )
+
+
+def report_prune(spark: SparkSession, root: str, ent_id: int = CHOSEN_TENANT, day: date = CHOSEN_DAY) -> DataFrame:
+    """One tenant's report for one day: stores the log by day, then reads that day only."""
+    out = new_work_dir(spark, "single-report")
+    cycle_table = load_cycle_log(spark, table_path(root, "cycles"), f"{out}/cycles")
+    return single_report(spark, replace(_inputs(spark, root), cycles=cycle_table), ent_id, day, f"{out}/sheets")
+
+
 def report_fanout(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "fanout")
     t = _tables(spark, root)
