@@ -21,6 +21,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from pyspark.sql import types as T
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts that the vocabulary reads as one token of their own.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces that wait in a task before sequences are filled from them.
 POOL_PIECES = 2048
 
@@ -158,7 +161,7 @@ def load_encoder(ranks_path: str):
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def pack_documents(
@@ -193,7 +196,7 @@ def pack_documents(
     ]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path).encode_ordinary
+        encode = partial(load_encoder(path).encode, allowed_special="all")
         packer = Packer(limits)
         number = TaskContext.get().partitionId() << 40
 
