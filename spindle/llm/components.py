@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """The least member of each node's component, as (node, root), for undirected edges (a, b).
 
     In every round each node points its neighbours and itself to the least node among
-    them, until only stars are left: a handful of rounds for groups of similar texts. Each
-    round is written to the checkpoint folder, so a lost executor costs one round at most.
+    them, until only stars are left and a round changes nothing: a handful of rounds for groups
+    of similar texts, and slowly more for longer paths. Each round is written to the checkpoint
+    folder, so a lost executor costs one round at most.
     Loops and repeated edges don't matter; edges with a null end are ignored; nodes that
     only have loops are in no edge and don't appear.
     """
@@ -28,7 +31,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         return written, tuple(check)
 
     current, before = stars(edges.select("a", "b"), 0)
-    for number in range(1, 100):
+    for number in count(1):
         near = current.select(F.col("node").alias("u"), F.col("root").alias("v")).union(current.select("root", "node"))
         least = near.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         moved = near.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
