@@ -13,9 +13,9 @@ from spindle.llm.quality import GOOD_SCORE, is_held_out, quality_score, train_on
 from spindle.llm.ranked_search import ranked_search
 from spindle.llm.repeated_lines import remove_repeated_lines
 from spindle.llm.similar_vectors import near_vectors
-from spindle.llm.surface_quality import with_quality
 from spindle.llm.top_k import top_k
 from spindle.llm.url_rules import HostRule, judge_urls
+from spindle.llm.word_quality import with_quality
 
 #: Sections of the crawled sites that the corpus takes or leaves.
 SITE_RULES = (

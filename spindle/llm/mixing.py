@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindle.session import new_work_dir
+from spindle.operators.joins import materialise
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -99,9 +99,7 @@ def plan_mix(
         (-F.log(uniform)).alias("drawn"),
         quality.alias("quality"),
     ).select("id", "source", "size", (F.col("drawn") / F.col("quality")).alias("key"), F.round(F.log("quality") * QUALITY_STEPS).cast("int").alias("level"))
-    out = new_work_dir(spark, "mix-sizes")
-    sized.write.parquet(out)
-    sized = spark.read.schema(sized.schema).parquet(out)
+    sized = materialise(sized)
 
     by_level = sized.groupBy("source", "level").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     levels = F.sort_array(F.collect_list(F.struct("level", "n")))
@@ -126,10 +124,12 @@ def plan_mix(
         "id", "source", "size", "source_size", "target", "key", "drawn",
         (F.col("epochs") + F.when(F.col("drawn"), 1).otherwise(0)).cast("int").alias("copies"),
     )
+    rows = materialise(rows)
     # Rows with equal ids change together, so the change must not take one of them past the limits.
     copies = F.col("copies") + F.coalesce(F.col("change"), F.lit(0))
     copies = F.least(F.greatest(copies, F.lit(0)), F.lit(int(MOST_EPOCHS)))
-    return rows.join(_exchange(rows), F.col("id").eqNullSafe(F.col("changed id")) & (F.col("key") == F.col("changed key")), "left").select(
+    changed = F.col("source").eqNullSafe(F.col("changed source")) & F.col("id").eqNullSafe(F.col("changed id")) & (F.col("key") == F.col("changed key"))
+    return rows.join(_exchange(rows), changed, "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
     )
 
@@ -143,7 +143,7 @@ def _exchange(rows: DataFrame) -> DataFrame:
     left = F.abs(F.abs("gap") - F.col("size"))
     near = rows.join(gaps, F.col("source").eqNullSafe(F.col("of"))).where(fits & (left < F.abs("gap")))
     best = near.groupBy("source").agg(F.min(F.struct(left.alias("left"), "key", "id", F.signum("gap").cast("int").alias("change"))).alias("best"))
-    return best.select(F.col("best.id").alias("changed id"), F.col("best.key").alias("changed key"), "best.change")
+    return best.select(F.col("source").alias("changed source"), F.col("best.id").alias("changed id"), F.col("best.key").alias("changed key"), "best.change")
 
 
 def mix(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id", **columns: str) -> DataFrame:

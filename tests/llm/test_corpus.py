@@ -25,6 +25,7 @@ from spindle.llm.quality import quality_score, train
 from spindle.llm.repeated_lines import remove_repeated_lines
 from spindle.llm.top_k import best_of_blocks, top_k
 from spindle.llm.url_rules import HostRule, judge
+from spindle.llm.word_quality import with_quality
 
 DOCS = "doc_id long, text string, source string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra") for b in ("dor", "fen", "gal", "hit", "jum")]
@@ -55,7 +56,7 @@ def test_every_token_is_packed_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = documents(spark)
+    docs = documents(spark).union(spark.createDataFrame([(20, "a <|endoftext|>b<|endoftext|> <|endoftext", "a")], DOCS))
     pieces = pack_documents(docs).collect()
     for doc in docs.collect():
         own = sorted((p for p in pieces if p.doc_id == doc.doc_id), key=lambda p: p.start)
@@ -209,6 +210,22 @@ def test_better_documents_are_drawn_first(spark, scratch_dir):
     assert sum(good) / len(good) > sum(poor) / len(poor) + 0.2
 
 
+def test_word_quality_of_unseen_texts(spark):
+    def poor(i):
+        junk = [prose(i, 80).replace(" ", " | "), prose(i, 80).replace(" ", "!! ").upper(), f"{prose(i, 1)} " * 80]
+        return junk[i // 2 % 3]
+
+    rows = [(i, prose(i, 80) if i % 2 else poor(i), "a") for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, None, "a"), (601, "", "a")], DOCS).withColumn("quality", F.lit("old"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)] + [(5000, 1), (601, None)], "doc_id long, quality int")
+    scores = {r.doc_id: r.quality for r in with_quality(docs, labels).collect()}
+    assert len(scores) == 602 and all(0 <= s <= 1 for s in scores.values())
+    right = sum((scores[i] > 0.5) == bool(i % 2) for i in range(300, 600))
+    assert right >= 285
+    for some in (labels.limit(0), labels.where("quality = 1")):
+        assert {r.quality for r in with_quality(docs, some).collect()} == {0.5}
+
+
 def test_slices_of_mostly_poor_documents_are_even(spark):
     levels = F.expr("array(named_struct('level', -40, 'n', 900), named_struct('level', 0, 'n', 100))")
     key = -F.log((F.col("id") * 7919 % 1000 + 0.5) / 1000) / F.when(F.col("id") < 900, F.exp(F.lit(-5.0))).otherwise(1.0)
