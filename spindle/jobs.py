@@ -26,6 +26,7 @@ from spindle.operators.joins import materialise
 from spindle.plans import detail as detail_plan
 from spindle.plans import audits, machine_load, machine_reports, repairs, reports, runs
 from spindle.plans.export import read_partitioned, write_partitioned
+from spindle.plans.running_counts import RunningCounts
 from spindle.plans.single_report import single_report
 from spindle.session import new_work_dir
 from spindle.sources.cycle_log import load_cycle_log
@@ -36,6 +37,8 @@ from spindle.streaming.messages import stream_requests, stream_runs
 #: Tenant whose cycles ``tenant_cycles`` selects, and whose report of one day ``report_prune`` builds.
 CHOSEN_TENANT = 1
 CHOSEN_DAY = date(2026, 3, 5)
+#: Batches in which the running counts take in the log.
+LANDINGS = 3
 #: Greeting of ``mail_text``.
 GREETING = reports.DEFAULT_GREETING
 
@@ -187,9 +190,11 @@ def changeover_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def lot_statistics(spark: SparkSession, root: str) -> DataFrame:
     """One row per (tenant-day, lot) changeover sample: size, mean, deviation, quantiles and fence."""
-    t = _tables(spark, root)
+    return _with_fence(_tables(spark, root), lot_stats.lot_statistics(_flagged(spark, root)))
+
+
+def _with_fence(t: ReportTables, stats: DataFrame) -> DataFrame:
     k = detail_plan.config_multiplier(t.ref_codes)
-    stats = lot_stats.lot_statistics(_flagged(spark, root))
     return _round_std(stats.select(
         *lot_stats.LOT, "n_values", "idle_mean", "idle_median", "idle_std", "idle_min", "idle_q1", "idle_q2",
         "idle_q3", "idle_max",
@@ -198,6 +203,28 @@ def lot_statistics(spark: SparkSession, root: str) -> DataFrame:
     ))
 
 
+def _running_counts(spark: SparkSession, root: str) -> RunningCounts:
+    """Counts kept while the log arrives in ``LANDINGS`` batches, in the order of its positions."""
+    t, counts = _tables(spark, root), RunningCounts(spark, new_work_dir(spark, "running-counts"))
+    first, last = t.cycles.agg(F.min("seq"), F.max("seq")).first()
+    if first is not None:
+        bounds = [first + (last + 1 - first) * i // LANDINGS for i in range(LANDINGS + 1)]
+        for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            counts.add(number, t.cycles.where((F.col("seq") >= start) & (F.col("seq") < end)), t.tenants, t.machines)
+    return counts
+
+
+def running_lot_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics and fence of every lot from counts that each landing of cycles only adds to."""
+    return _with_fence(_tables(spark, root), _running_counts(spark, root).lot_statistics())
+
+
+def running_request_status(spark: SparkSession, root: str) -> DataFrame:
+    """The status of every request, judged by kept counts instead of the cycle log."""
+    inputs = replace(_inputs(spark, root), detail_rows=_running_counts(spark, root).detail_counts())
+    return reports.tenant_report_status(_tables(spark, root).report_requests, inputs).select("message_id", "status", "code")
+
+
 def approx_lot_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return lot_stats.approximate_quartiles(_flagged(spark, root))
 

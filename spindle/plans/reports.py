@@ -39,7 +39,11 @@ RUN_STATUS_COLUMNS = [c for c in REQUEST_STATUS_COLUMNS if c != "recipients"]
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """The tables a report is built from."""
+    """The tables a report is built from.
+
+    ``detail_rows`` may give the number of detail rows per tenant-day, as kept by
+    :mod:`spindle.plans.running_counts`; requests are then judged without reading cycles.
+    """
 
     cycles: DataFrame
     tenants: DataFrame
@@ -47,6 +51,7 @@ class ReportInputs:
     worktimes: DataFrame
     ref_codes: DataFrame
     lot_reports: DataFrame
+    detail_rows: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables: ReportTables) -> "ReportInputs":
@@ -62,7 +67,10 @@ def asked_days(requests: DataFrame) -> DataFrame:
 def assess(requests: DataFrame, inputs: ReportInputs) -> DataFrame:
     """Status, code and, for ready requests, the row counts of the three sheets."""
     days = asked_days(requests)
-    detail = detail_counts(inputs.cycles, inputs.tenants, inputs.machines, days)
+    if inputs.detail_rows is None:
+        detail = detail_counts(inputs.cycles, inputs.tenants, inputs.machines, days)
+    else:
+        detail = inputs.detail_rows.join(days, on=DAY, how="left_semi")
     availability = report_availability(inputs.lot_reports, detail, days)
     assessed = classify(requests, inputs.tenants, inputs.ref_codes, availability)
     breaks = break_rows(inputs.worktimes).groupBy("ent_id").agg(F.count(F.lit(1)).alias("_breaks"))
