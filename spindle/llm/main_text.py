@@ -7,9 +7,11 @@ both keep it. An article inside a wrapper that is named so, or inside a form, co
 page has no other; a page that stands in a form as a whole is read as if the form weren't there.
 
 Many pages mark neither. For them the token streams of a host's pages are concatenated and
-sorted as a suffix array. Substrings that recur on several distinct pages are template
-text; blocks that they cover are removed, and the unique runs remain. The streams also hold
-the text around the marked articles of the host's other pages, which shows the template.
+sorted as a suffix array. Blocks covered by substrings that recur on many distinct pages are
+template text and are removed. Few pages can also share a passage or a whole article, so what
+recurs on few goes only from the edges of a page, outside its unique blocks, and only where
+it has no paragraph. The streams also hold the text around the marked articles of the host's
+other pages, which shows the template.
 
 A host with much text is dealt to several tasks. Their counts of pages per substring are added
 up first, so that a block is judged by all pages of its host, however many there are.
@@ -40,6 +42,10 @@ GROUP_CHARS = 16_000_000
 RUN = 8
 #: Distinct pages of a host on which template text occurs, at the least.
 LEAST_PAGES = 2
+#: Text on so many distinct pages, or on most pages of a smaller host, is template text wherever it stands.
+MANY_PAGES = 10
+#: Words of a block that is a paragraph rather than a menu entry or a notice.
+PARAGRAPH = 25
 #: The token between blocks, which no word equals.
 BREAK = "\n\n"
 #: A block goes when repeated substrings cover this share of its tokens.
@@ -65,9 +71,8 @@ ASIDE_NAMES = re.compile(
     rf"(?<![^\s\"'=]){ASIDE_WORDS}(?:[-_]+(?:{ASIDE_WORDS}|area|bar|box|buttons?|form|icons?|items?|links?|list|posts?|section|text))*(?![^\s\"'])", re.I
 )
 COMMENT_NAMES = re.compile(rf"(?<![^\s\"'=])(?:{COMMENTS})(?![a-z])", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-MAIN_ROLE = re.compile(r"role\s*=\s*[\"']?main|itemprop\s*=\s*[\"']?articleBody", re.I)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
 
 #: How surely a block is main text: nothing says so, inside <main>, inside <article>.
@@ -76,6 +81,22 @@ PLAIN, MAIN, ARTICLE = 0, 1, 2
 CLEAR, WRAPPED, FORM, NAMED, OTHER = range(5)
 
 
+def read_attributes(source: str) -> dict[str, str]:
+    """The attributes of a tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), value.strip("\"'"))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or bool(NO_DISPLAY.search(attributes.get("style", "")))
+
+
+def is_main(attributes: dict[str, str]) -> bool:
+    return attributes.get("role", "").lower() == "main" or attributes.get("itemprop", "").lower() == "articlebody"
+
+
 def page_blocks(html: str | None) -> list[tuple[str, int, int]]:
     """Blocks of text in page order: the text, how surely it is main text, and what it stands in."""
     html = html or ""
@@ -110,7 +131,7 @@ def page_blocks(html: str | None) -> list[tuple[str, int, int]]:
                 parts.append("<")
                 at = tag_at + 1
             continue
-        at, name, attributes = tag.end(), tag[2].lower(), tag[3]
+        at, name = tag.end(), tag[2].lower()
         if tag[1]:
             if name not in INLINE:
                 end_block()
@@ -124,14 +145,17 @@ def page_blocks(html: str | None) -> list[tuple[str, int, int]]:
             parts.append(" ")
             continue
         if name in RAW:
+            if name == "svg" and tag[3].endswith("/"):
+                continue
             end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
             at = end.start() if end else size
             continue
-        named = " ".join(NAMES.findall(attributes)) if attributes else ""
+        attributes = read_attributes(tag[3]) if tag[3] else {}
+        named = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
         aside = FORM if name == "form" else CLEAR
         if named and ASIDE_NAMES.search(named):
             aside = OTHER if COMMENT_NAMES.search(named) else NAMED
-        if name in ASIDE or (name == "header" and level == PLAIN) or (attributes and HIDDEN.search(attributes)):
+        if name in ASIDE or (name == "header" and level == PLAIN) or is_hidden(attributes):
             aside = OTHER
         if name in INLINE:
             if aside:
@@ -143,7 +167,7 @@ def page_blocks(html: str | None) -> list[tuple[str, int, int]]:
         if name == "body":
             continue
         opened.append((name, level, other))
-        marks = ARTICLE if name == "article" else MAIN if name == "main" or MAIN_ROLE.search(attributes) else PLAIN
+        marks = ARTICLE if name == "article" else MAIN if name == "main" or is_main(attributes) else PLAIN
         if marks > level and other in (FORM, NAMED):
             other = WRAPPED
         other = max(other, aside)
@@ -203,19 +227,20 @@ def pages_per_class(classes: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray,
     return np.unique(classes[new], return_counts=True)
 
 
-def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, known: np.ndarray, run: int = RUN) -> np.ndarray:
-    """Which tokens lie in a substring of ``run`` or more tokens found on ``LEAST_PAGES`` distinct pages.
+def pages_around(tokens: np.ndarray, pages: np.ndarray, elsewhere: np.ndarray, run: int = RUN) -> np.ndarray:
+    """For each token, the most distinct pages that share a substring of ``run`` tokens around it.
 
-    ``pages`` numbers each token's page, and ``known`` marks where substrings start that
-    are repeated on pages elsewhere.
+    ``pages`` numbers each token's page, and ``elsewhere`` counts the pages of all tasks for
+    substrings that start at a token and are repeated in other tasks.
     """
     classes, inside = suffix_classes(tokens, run), run_starts(tokens, run)
     found, counts = pages_per_class(classes[inside], pages[inside])
-    starts = inside & (np.isin(classes, found[counts >= LEAST_PAGES]) | known)
-    covered = starts.copy()
+    starts = np.zeros(len(tokens), dtype=np.int64)
+    starts[inside] = np.maximum(counts[np.searchsorted(found, classes[inside])], elsewhere[inside])
+    around = starts.copy()
     for i in range(1, min(run, len(tokens))):
-        covered[i:] |= starts[:-i]
-    return covered
+        around[i:] = np.maximum(around[i:], starts[:-i])
+    return around
 
 
 @dataclass(frozen=True)
@@ -254,20 +279,50 @@ class Streams:
         return hashes.view(np.int64)
 
 
-def without_template(texts: list[str], wanted: list[bool], common: np.ndarray) -> list[str | None]:
-    """Unique blocks of the wanted pages; blocks that repeated substrings cover are removed.
-
-    ``common`` holds the hashes of substrings that are repeated over several tasks' pages.
+def own_blocks(sizes: list[int], shared: list[bool], template: list[bool]) -> list[bool]:
+    """Which blocks of a page are its own text, by their words and by whether few or many pages have them."""
+    unique = [i for i, (s, t) in enumerate(zip(shared, template)) if not (s or t)]
+    first, last = (unique[0], unique[-1]) if unique else (0, len(sizes))
+    kept = [not t and first <= i <= last for i, t in enumerate(template)]
+    for edge in (range(first), range(last + 1, len(sizes))):
+        passage: list[int] = []
+        for i in edge:
+            if not template[i]:
+                passage.append(i)
+            if template[i] or i == edge[-1]:
+                if any(sizes[j] >= PARAGRAPH for j in passage):
+                    for j in passage:
+                        kept[j] = True
+                passage = []
+    return kept
+
+
+def without_template(texts: list[str], wanted: list[bool], runs: np.ndarray, run_pages: np.ndarray) -> list[str | None]:
+    """The wanted pages' own blocks, without the template of their host; a page of template text only keeps all.
+
+    ``runs`` holds the hashes, in order, of substrings that are repeated over several tasks'
+    pages, and ``run_pages`` on how many pages each occurs.
     """
     if not any(wanted):
         return [None] * len(texts)
     streams = Streams.read(texts)
-    known = np.isin(streams.run_hashes(), common) if len(common) else np.zeros(len(streams.tokens), dtype=bool)
-    covered = np.concatenate(([0], np.cumsum(repeated_tokens(streams.tokens, streams.pages, known))))
+    elsewhere = np.zeros(len(streams.tokens), dtype=np.int64)
+    if len(runs):
+        hashes = streams.run_hashes()
+        at = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
+        elsewhere = np.where(runs[at] == hashes, run_pages[at], 0)
+    around = pages_around(streams.tokens, streams.pages, elsewhere)
+    many = min(MANY_PAGES, max(LEAST_PAGES + 1, len(texts) // 2 + 1))
+    shared, template = (np.concatenate(([0], np.cumsum(around >= least))) for least in (LEAST_PAGES, many))
     out: list[str | None] = []
     for text, blocks, needed in zip(texts, streams.spans, wanted):
-        kept = [t for t, (a, b) in zip(text.split(BREAK), blocks) if covered[b] - covered[a] < COVERED * (b - a)]
-        out.append((BREAK.join(kept) or text) if needed else None)
+        if not needed:
+            out.append(None)
+            continue
+        sizes = [b - a for a, b in blocks]
+        by_few, by_many = ([c[b] - c[a] >= COVERED * (b - a) for a, b in blocks] for c in (shared, template))
+        kept = own_blocks(sizes, by_few, by_many)
+        out.append(BREAK.join(t for t, k in zip(text.split(BREAK), kept) if k) or text)
     return out
 
 
@@ -302,7 +357,9 @@ def main_text(
 
     def clean(frame: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
         unmarked = frame["text"].isna()
-        found = without_template(frame["around"].tolist(), unmarked.tolist(), common["run"].to_numpy(dtype=np.int64))
+        common = common.sort_values("run")
+        runs, run_pages = (common[c].to_numpy(dtype=np.int64) for c in ("run", "pages"))
+        found = without_template(frame["around"].tolist(), unmarked.tolist(), runs, run_pages)
         return pd.DataFrame({"id": frame["id"], "url": frame["url"], "text": frame["text"].where(~unmarked, pd.Series(found, index=frame.index))})
 
     def split(rows: DataFrame) -> DataFrame:
@@ -313,7 +370,7 @@ def main_text(
     split(dealt.where("tasks > 1")).groupBy("host", "part").applyInPandas(count, counts_schema).write.parquet(out)
     counts = spark.read.schema(counts_schema).parquet(out)
     shared = counts.groupBy("host", "run").agg(F.sum("pages").alias("all"), F.count("*").alias("parts"))
-    shared = shared.where((F.col("all") >= LEAST_PAGES) & (F.col("parts") > 1)).select("host", "run")
-    common = counts.join(shared, ["host", "run"]).select("host", "part", "run")
+    shared = shared.where((F.col("all") >= LEAST_PAGES) & (F.col("parts") > 1))
+    common = counts.drop("pages").join(shared, ["host", "run"]).select("host", "part", "run", F.col("all").alias("pages"))
     texts = split(dealt).groupBy("host", "part").cogroup(common.groupBy("host", "part")).applyInPandas(clean, f"id {id_type}, url string, text string")
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
