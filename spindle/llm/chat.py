@@ -4,11 +4,12 @@ A turn is written as ``<turn ROLE>TEXT</turn>`` and a line feed. Inside roles an
 a backslash is doubled and ``<`` and ``>`` become ``\\l`` and ``\\g``, so that nothing a
 speaker says can open or close a turn, and the original comes back exactly.
 
-Prefix sums of the turns' tokens cut a conversation between turns: a window opens with
-the turn in which the sum enters another ``new_tokens``. It repeats the opening system
-turn and up to ``history_tokens`` of the turns before it. Only assistant turns that are
-new in a window carry loss, so each is a target exactly once. A turn is never cut; one
-that is longer than the budget makes its window longer.
+Prefix sums of the turns' tokens cut a conversation between turns, at every multiple of
+``new_tokens``. A turn across such a place joins the turns after it if they fit into one
+window together, and stands alone otherwise, so no window has more than ``new_tokens`` new
+ones unless a single turn does; a turn is never cut. Each window repeats the opening system
+turn and up to ``history_tokens`` of the turns before it. Only assistant turns that are new
+in a window carry loss, so each is a target exactly once.
 
 Defined results: null texts and roles count as empty; rows are ordered by turn, nulls
 first, then role and text; repeated rows are turns of their own; a conversation without
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CLOSE = "</turn>\n"
-#: Tokens are counted as words, numbers and single other signs.
+#: Tokens are counted as words, numbers and single other signs, and one for a turn's marks.
 TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]"
 
 
@@ -50,31 +51,29 @@ def format_conversations(turns: DataFrame, *, new_tokens: int = 1024, history_to
     ordered = conversation.orderBy("turn", "role", "text")
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
     rows = turns.select("conv_id", "turn", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")))
+    tokens = F.regexp_count("text", F.lit(TOKEN)) + 1
     rows = rows.select(
         "conv_id", "role",
         F.row_number().over(ordered).alias("at"),
         F.concat(F.lit("<turn "), escape(F.col("role")), F.lit(">")).alias("head"),
         escape(F.col("text")).alias("body"),
-        F.regexp_count("text", F.lit(TOKEN)).alias("tokens"),
-        F.sum(F.regexp_count("text", F.lit(TOKEN))).over(running).alias("through"),
+        tokens.alias("tokens"),
+        F.sum(tokens).over(running).alias("through"),
     )
-    starts = F.col("through") - F.col("tokens")
-    span = F.floor(starts / new_tokens)
-    spans = rows.withColumn("span", span)
+    rows = rows.withColumn("begin", F.col("through") - F.col("tokens")).withColumn("span", F.floor((F.col("through") - 1) / new_tokens))
+    across = F.floor(F.col("begin") / new_tokens) < F.col("span")
+    fits = F.sum("tokens").over(Window.partitionBy("conv_id", "span")) <= new_tokens
+    spans = rows.withColumn("place", 2 * F.col("span") - F.when(across & ~fits, 1).otherwise(0))
     # Spans that a long turn skips have no turn of their own; counting the others numbers the windows.
-    opens = F.when(F.lag("span").over(conversation.orderBy("at")).eqNullSafe(F.col("span")), 0).otherwise(1)
+    opens = F.when(F.lag("place").over(conversation.orderBy("at")).eqNullSafe(F.col("place")), 0).otherwise(1)
     spans = spans.withColumn("window_no", F.sum(opens).over(conversation.orderBy("at")) - 1)
-    opening = F.min(starts).over(Window.partitionBy("conv_id", "window_no"))
-    spans = spans.withColumns({"opening": opening, "last": F.max("window_no").over(conversation)})
-    next_opening = F.min(F.when(F.col("window_no") > 0, F.col("opening"))).over(
-        conversation.orderBy("window_no").rangeBetween(1, 1)
-    )
-    spans = spans.withColumn("next_opening", next_opening)
 
+    # A turn is history for the windows that open within so many tokens after its start.
+    near = F.max("window_no").over(conversation.orderBy("begin").rangeBetween(0, history_tokens))
     system = (F.col("at") == 1) & (F.col("role") == "system")
-    near = F.col("next_opening") - starts <= history_tokens
-    until = F.when(system, F.col("last")).when(near, F.col("window_no") + 1).otherwise(F.col("window_no"))
-    placed = spans.withColumn("own", F.col("window_no")).withColumn("window_no", F.explode(F.sequence("window_no", until)))
+    until = F.when(system, F.max("window_no").over(conversation)).otherwise(near)
+    spans = spans.withColumn("until", until)
+    placed = spans.withColumn("own", F.col("window_no")).withColumn("window_no", F.explode(F.sequence("window_no", "until")))
     placed = placed.withColumn("new", F.col("own") == F.col("window_no"))
 
     piece = F.concat("head", "body", F.lit(CLOSE))
