@@ -1,9 +1,9 @@
 """Judging URLs with wildcard rules, all simulated at once by a bit-parallel automaton.
 
 Every rule becomes a chain of states, one bit each, packed side by side into 64-bit
-words. Reading one character moves all chains of all rules with a shift, an AND with
+words. A step of a chain accepts one character or any of a set. Reading one character moves all chains of all rules with a shift, an AND with
 the character's mask and an OR with the states that a wildcard lets stay (Shift-And).
-Tasks run it over many URLs together, one array row per URL.
+Tasks run it over many URLs together, one array row per URL; long URLs go in small groups.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path, which
 no host rule fits; very long URLs are read whole; repeated rows are judged alike.
@@ -19,15 +19,23 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Stands between host and path; larger than any code point, so no URL contains it.
+#: Stands before the host, between host and path, and at the end; larger than any code point, so no URL contains it.
 BREAK = 0x110000
 #: A run of any characters, and one that stays inside the host.
 ANY, IN_HOST = -1, -2
 
+#: Numbers of characters that URLs matched together may hold, with the filling after their ends.
+CELLS = 4_000_000
+#: What may stand beside a word: the ends of host and path, and ASCII signs.
+EDGE = frozenset({BREAK, *(c for c in range(128) if not chr(c).isalnum())})
+
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
-#: URLs that no host rule fits are blocked when they match one of these.
-SPAM_GLOBS = ("*casino*", "*cheap*", "*pills*", "*porn*", "*replica*", "*spam*", "*viagra*", "*/cgi-bin/*", "*/wp-admin/*")
+#: URLs that no host rule fits are blocked when they match one of these, unless the caller names others.
+SPAM_GLOBS = ("*^casino^*", "*^cheap^*", "*^pills^*", "*^porn^*", "*^replica^*", "*^spam^*", "*^viagra^*", "*/cgi-bin/*", "*/wp-admin/*")
+
+#: The steps of a chain: a character, a set of characters, ``ANY`` or ``IN_HOST``.
+Pattern = list[int | frozenset[int]]
 
 
 @dataclass(frozen=True)
@@ -42,19 +50,26 @@ class HostRule:
     def name(self) -> str:
         return self.host + self.path
 
-    def patterns(self) -> list[list[int]]:
+    def patterns(self) -> list[Pattern]:
         tail = [*map(ord, self.host), BREAK, *map(ord, self.path), ANY]
-        return [tail, [IN_HOST, ord("."), *tail]]
+        return [[BREAK, *tail], [BREAK, IN_HOST, ord("."), *tail]]
+
+
+def glob_pattern(glob: str) -> Pattern:
+    """A glob over host and path together, in upper and lower case alike.
 
+    ``*`` stands for any run of characters, ``^`` for one sign or an end of host or path.
+    """
+    marks = {"*": ANY, "^": EDGE}
+
+    def steps(part: str) -> Pattern:
+        return [marks[c] if c in marks else frozenset(map(ord, {c, c.lower(), c.upper()} if c.isascii() else c)) for c in part]
 
-def glob_pattern(glob: str) -> list[int]:
-    """A glob over host and path together, in which ``*`` stands for any run of characters."""
     host, slash, path = glob.partition("/")
-    codes = [ANY if c == "*" else ord(c) for c in host]
-    if slash:
-        codes += [BREAK] if not host.endswith("*") else []
-        codes += [ord("/"), *(ANY if c == "*" else ord(c) for c in path)]
-    return codes
+    between = [] if not slash or host.endswith("*") else [BREAK]
+    start = [] if glob.startswith(("*", "^")) else [BREAK]
+    end = [] if glob.endswith(("*", "^")) else [BREAK]
+    return [*start, *steps(host), *between, *steps(slash + path), *end]
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -67,14 +82,19 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.translate(_LOWER), slash + path
 
 
+def accepted(step: int | frozenset[int]) -> list[int]:
+    """The characters that one step of a chain takes."""
+    return sorted(step) if isinstance(step, frozenset) else [step] if step >= 0 else []
+
+
 class GlobAutomaton:
-    """Matches many URLs against many patterns of codes, ``ANY`` and ``IN_HOST``."""
+    """Matches many URLs against many patterns."""
 
-    def __init__(self, patterns: list[list[int]]):
-        literals = [sum(c >= 0 for c in p) for p in patterns]
+    def __init__(self, patterns: list[Pattern]):
+        literals = [sum(c not in (ANY, IN_HOST) for c in p) for p in patterns]
         starts = [0, *accumulate(n + 1 for n in literals)]
         self.words = starts[-1] // 64 + 1
-        self.alphabet = np.array(sorted({c for p in patterns for c in p if c >= 0} | {BREAK}), dtype=np.int64)
+        self.alphabet = np.array(sorted({c for p in patterns for step in p for c in accepted(step)} | {BREAK}), dtype=np.int64)
         #: Rows: each character of the alphabet, any other character, and the filling after a URL's end.
         size = len(self.alphabet) + 2
         self.step = np.zeros((size, self.words), dtype=np.uint64)
@@ -92,7 +112,7 @@ class GlobAutomaton:
                     self.stay[:-1][rows, state // 64] |= self._bit(state)
                 else:
                     state += 1
-                    self.step[np.searchsorted(self.alphabet, code), state // 64] |= self._bit(state)
+                    self.step[np.searchsorted(self.alphabet, accepted(code)), state // 64] |= self._bit(state)
             self.last.append(state)
 
     @staticmethod
@@ -102,10 +122,14 @@ class GlobAutomaton:
     def match(self, texts: list[np.ndarray]) -> np.ndarray:
         """Whether each pattern matches each whole text of codes: texts by patterns."""
         out = np.zeros((len(texts), len(self.last)), dtype=bool)
-        order = np.argsort([len(t) for t in texts], kind="stable")
-        for at in range(0, len(order), 1024):
-            part = order[at : at + 1024]
-            out[part] = self._match([texts[i] for i in part])
+        part: list[int] = []
+        for i in sorted(range(len(texts)), key=lambda i: len(texts[i])):
+            if part and (len(part) == 1024 or (len(part) + 1) * len(texts[i]) > CELLS):
+                out[part] = self._match([texts[j] for j in part])
+                part = []
+            part.append(i)
+        if part:
+            out[part] = self._match([texts[j] for j in part])
         return out
 
     def _match(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -126,7 +150,7 @@ def judge(urls: list[str | None], rules: tuple[HostRule, ...], globs: tuple[str,
     """Host, path, deciding rule and verdict of each URL."""
     parts = [split_url(u) for u in urls]
     out = pd.DataFrame(parts, columns=["host", "path"], dtype=object)
-    codes = [np.array([*map(ord, h), BREAK, *map(ord, p)], dtype=np.int64) for h, p in parts]
+    codes = [np.array([BREAK, *map(ord, h), BREAK, *map(ord, p), BREAK], dtype=np.int64) for h, p in parts]
     automaton = GlobAutomaton([p for r in rules for p in r.patterns()] + [glob_pattern(g) for g in globs])
     hits = automaton.match(codes) if codes else np.zeros((0, len(automaton.last)), dtype=bool)
     blocked = hits[:, 2 * len(rules) :].any(axis=1)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from hashlib import sha256
 
 import numpy as np
@@ -17,14 +18,14 @@ from spindle.llm.chat import conversation_digests, format_conversations, read_wi
 from spindle.llm.components import connected_components
 from spindle.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, likeness, winnow
 from spindle.llm.jobs import mixed_sources
-from spindle.llm.main_text import main_text, split_page
+from spindle.llm.main_text import RUN, main_text, pages_around, split_page, without_template
 from spindle.llm.mixing import _key_share, mix, plan_mix
 from spindle.llm.near_duplicates import near_duplicates, one_of_each, shingles
 from spindle.llm.packing import Limits, Packer, Piece, pack_documents
 from spindle.llm.quality import quality_score, train
 from spindle.llm.repeated_lines import remove_repeated_lines
 from spindle.llm.top_k import best_of_blocks, top_k
-from spindle.llm.url_rules import HostRule, judge
+from spindle.llm.url_rules import SPAM_GLOBS, HostRule, judge
 from spindle.llm.word_quality import with_quality
 
 DOCS = "doc_id long, text string, source string"
@@ -113,6 +114,23 @@ def test_conversations_come_back_from_their_windows(spark):
     assert format_conversations(table.limit(0)).count() == 0
 
 
+def test_windows_keep_their_budget(spark):
+    draw = random.Random(2)
+    sizes = [draw.choice([0, 1, 3, 9, 30, 90, 99, 150]) for _ in range(300)]
+    rows = [(1, i, "user" if i else "system", prose(i, n)) for i, n in enumerate(sizes)]
+    windows = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), new_tokens=100, history_tokens=40)
+    found, at = windows.orderBy("window_no").collect(), 0
+    for w in found:
+        own = [n + 1 for n in sizes[at : at + w.turns - w.repeated_turns]]
+        assert sum(own) <= 100 or len(own) == 1
+        history = 0
+        while history < at - 1 and sum(sizes[at - history - 1 : at]) + history + 1 <= 40:
+            history += 1
+        assert w.repeated_turns == history + (at > 0)
+        at += len(own)
+    assert at == len(sizes) and [w.window_no for w in found] == list(range(len(found)))
+
+
 # -- pages ----------------------------------------------------------------------------
 
 
@@ -153,6 +171,39 @@ def test_blocks_on_two_pages_go_on_hosts_of_every_size(spark, monkeypatch, group
     assert {i: r.text for i, r in found.items()} == {i: prose(i, 40) for i in range(60)}
 
 
+@pytest.mark.parametrize("article", [
+    "<article data-title='The hidden cost of rain' title=\"display: none\">One<p>Two</p></article>",
+    "<article>One<svg/><p>Two</p></article>",
+    "<article>One<svg viewBox='0 0 1 1' /><p hidden>Three</p><p>Two</p><p style='display:none'>Three</p></article>",
+    "<div data-role=x role=main>One<p aria-hidden=true>Three</p><p>Two</p></div>",
+])
+def test_attributes_hide_text_only_by_their_meaning(article):
+    assert split_page(f"<p>top</p>{article}")[0] == "One\n\nTwo"
+
+
+def test_articles_on_two_pages_stay_and_menus_go():
+    menu, none = "Home News Sport Weather Contact us today please", np.array([], dtype=np.int64)
+    copied = f"{prose(1, 5)}\n\n{prose(2, 60)}\n\n{prose(3, 12)}"
+    pages = [f"{copied}\n\n{prose(i, 9)}" for i in (10, 11)] + [f"{prose(i, 30)}\n\n{prose(4, 12)}\n\n{prose(i + 50, 30)}" for i in (12, 13)]
+    pages += [prose(i, 30) for i in range(20, 24)]
+    framed = [f"{menu}\n\n{p}\n\n{menu}" for p in pages]
+    assert without_template(framed, [True] * 8, none, none) == pages
+    assert without_template([menu, menu, menu], [True, False, True], none, none) == [menu, None, menu]
+
+
+def test_repeated_substrings_against_brute_force():
+    draw = np.random.default_rng(1)
+    pages = np.repeat(np.arange(12), 41)
+    tokens = draw.integers(0, 2, len(pages))
+    tokens[40::41] = -1 - np.arange(12)
+    runs = [tuple(tokens[i : i + RUN]) if i + RUN <= len(tokens) and min(tokens[i : i + RUN]) >= 0 else None for i in range(len(tokens))]
+    holders: dict = {}
+    for run, page in zip(runs, pages):
+        holders.setdefault(run, set()).add(page)
+    want = [max((len(holders[r]) for r in runs[max(0, i - RUN + 1) : i + 1] if r), default=0) for i in range(len(tokens))]
+    assert pages_around(tokens, pages, np.zeros(len(tokens), dtype=np.int64)).tolist() == want
+
+
 # -- fingerprints ---------------------------------------------------------------------
 
 
@@ -330,6 +381,36 @@ def test_url_rules():
     assert len(judge([], rules, ())) == 0
 
 
+@pytest.mark.parametrize(("url", "verdict"), [
+    ("http://x.org/cheapest-flights", "allow"), ("http://x.org/antispam-guide", "allow"), ("http://x.org/CASINO", "block"),
+    ("http://casino.org/", "block"), ("http://x.casino", "block"), ("http://x.org/a/cheap-pills.html", "block"), ("http://x.org/Cgi-Bin/a", "block"),
+    ("http://x.org/?casino", "allow"), ("http://x.org/casin\u00f6", "allow"), ("http://x.org/a\u00f6casino", "allow"),
+])
+def test_spam_words_are_whole_words_in_any_case(url, verdict):
+    assert judge([url], (), SPAM_GLOBS)["verdict"].tolist() == [verdict]
+
+
+def test_globs_against_brute_force(monkeypatch):
+    monkeypatch.setattr("spindle.llm.url_rules.CELLS", 60)
+    draw = random.Random(4)
+    urls = ["".join(draw.choice("aB.") for _ in range(draw.randint(0, 6))) + "/" + "".join(draw.choice("Ab-/") for _ in range(draw.randint(0, 9))) for _ in range(400)]
+    for glob in ("*a*", "*^ab^*", "a*/b*", "*b", "*/a*b", "a.b/*", "*-^*", "*a*b*a*"):
+        # The same glob as a regular expression; host and path are framed by line feeds.
+        host, slash, path = glob.partition("/")
+        between = "" if not slash or host.endswith("*") else "\n"
+        source = host + between + slash + path
+        want = re.compile("".join({"*": "(?s:.*)", "^": r"[^a-zA-Z0-9]"}.get(c, re.escape(c)) for c in source), re.I)
+        texts = [f"\n{u.replace('/', chr(10) + '/', 1)}\n" for u in urls]
+        texts = [t[0 if glob[0] in "*^" else 1 : None if glob[-1] in "*^" else -1] for t in texts]
+        found = judge([f"http://{u}" for u in urls], (), (glob,))["verdict"].tolist()
+        assert found == ["block" if want.fullmatch(t) else "allow" for t in texts], glob
+
+
+def test_one_very_long_url_among_many():
+    urls = [f"http://x.org/{i}" for i in range(3000)] + ["http://x.org/" + "y" * 200_000 + "/casino"]
+    assert judge(urls, (), SPAM_GLOBS)["verdict"].tolist() == ["allow"] * 3000 + ["block"]
+
+
 # -- repeated lines ---------------------------------------------------------------------
 
 
