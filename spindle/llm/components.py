@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindle.llm.frequent_keys import join_counted
 from spindle.session import new_work_dir
 
 
@@ -16,7 +17,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     In every round each node points its neighbours and itself to the least node among
     them, until only stars are left and a round changes nothing: a handful of rounds for groups
     of similar texts, and slowly more for longer paths. Each round is written to the checkpoint
-    folder, so a lost executor costs one round at most.
+    folder, so a lost executor costs one round at most. The neighbours of a node that has very
+    many are spread over all tasks.
     Loops and repeated edges don't matter; edges with a null end are ignored; nodes that
     only have loops are in no edge and don't appear.
     """
@@ -33,9 +35,11 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     current, before = stars(edges.select("a", "b"), 0)
     for number in count(1):
         near = current.select(F.col("node").alias("u"), F.col("root").alias("v")).union(current.select("root", "node"))
-        least = near.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        moved = near.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        current, now = stars(moved.union(least), number)
+        least = near.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("n"))
+        least.write.parquet(f"{out}/least-{number}")
+        least = spark.read.schema(least.schema).parquet(f"{out}/least-{number}")
+        moved = join_counted(near, least, ["u"], 2 * before[0]).select(F.col("v").alias("a"), F.col("m").alias("b"))
+        current, now = stars(moved.union(least.select("u", "m")), number)
         if now == before:
             break
         before = now

@@ -10,9 +10,9 @@
 4. Blocks return one row per node: how many texts it links to, and the group it is in.
 
 Defined results: a null text counts as empty; equal texts are always linked, empty ones
-too; a text of one to four words is a single shingle; rows without an id are linked to
-equal texts only; repeated rows count as copies; where texts differ under one id, one of
-them is compared; an empty table gives an empty result.
+too; a text of one to four words is a single shingle; repeated rows count as copies; texts
+that share an id, or have none, are each compared; a class of rows without ids has no
+``class_id``; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.components import connected_components
+from spindle.llm.frequent_keys import join_counted
 from spindle.session import new_work_dir
 
 WORDS = 5
@@ -171,7 +173,7 @@ def _least_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     """Links within a group of nodes, or between its two blocks, summed per node."""
-    frame = frame.sort_values(["side", "id"])
+    frame = frame.sort_values(["side", "node"])
     sets = [shingles(t) for t in frame["text"]]
     side = frame["side"].to_numpy()
     same = side.min() == side.max()
@@ -180,75 +182,92 @@ def _compare(frame: pd.DataFrame) -> pd.DataFrame:
         a, b = links(sets, np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max()), same)
     copies = frame["copies"].to_numpy(dtype=float)
     count = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))
-    ids = frame["id"].to_numpy()
-    return pd.DataFrame({"id": ids, "near": ids[_least_linked(len(sets), a, b)], "links": count.astype(np.int64)})
+    nodes = frame["node"].to_numpy()
+    return pd.DataFrame({"node": nodes, "near": nodes[_least_linked(len(sets), a, b)], "links": count.astype(np.int64)})
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``class_id`` and ``n_links``.
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its node, a 64-bit hash of its set of shingles, and its band keys."""
+    for batch in batches:
+        sets = [shingles(t) for t in batch.column("text").to_pylist()]
+        nodes = [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
+        bands = [band_keys(s) if len(s) else None for s in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("digest"), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+            ["id", "digest", "node", "bands"],
+        )
 
-    ``class_id`` is the least id among the documents connected by links; ``n_links`` counts
-    the documents, copies included, whose similarity with this one is 0.8 or more.
-    Intermediate tables are written to the checkpoint folder while the plan is built.
-    """
+
+def _classes(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row's ``id``, the ``digest`` of its text, ``class_id`` and ``n_links``."""
     out = new_work_dir(spark, "near-duplicates")
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{out}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{out}/{name}")
 
-    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sets = [shingles(t) for t in frame["text"]]
-            yield pd.DataFrame({
-                "id": frame["id"],
-                "node": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "bands": [band_keys(s) if len(s) else None for s in sets],
-            })
-
-    described = written(rows.mapInPandas(describe, f"id {id_type}, node binary, bands array<long>"), "documents")
-    # From here on a node goes by the least id among its copies.
-    nodes = described.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
-    banded = nodes.where("id is not null").select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = banded.join(buckets, "band").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    described = written(rows.mapInArrow(_describe, f"id {id_type}, digest long, node long, bands array<long>"), "documents")
+    total = described.count()
+    banded = described.groupBy("node").agg(F.any_value("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
+    edges = banded.join(buckets, "band").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
     candidates = connected_components(spark, edges)
 
+    # The text of a node is that of the row with its least id, or of any row if none has an id.
+    held_digest = F.coalesce(F.min_by("digest", "id"), F.min("digest")).alias("held_digest")
+    nodes = written(described.groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), held_digest), "nodes")
     sizes = candidates.groupBy("root").agg(F.count("*").alias("members"))
-    copies = nodes.select("id", "copies")
-    known = written(candidates.join(sizes, "root").join(copies, F.col("id") == F.col("node")).drop("node"), "candidates")
+    known = written(candidates.join(sizes, "root").join(nodes, "node"), "candidates")
     n_known = known.count()
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mixed = F.concat(F.lit("mixed "), F.pmod(F.xxhash64("root"), F.lit(n_known // BLOCK + 1)))
     placed = known.select(
-        F.col("id").alias("known"), "copies", blocks.alias("blocks"),
+        "node", "least_id", "held_digest", "copies", blocks.alias("blocks"),
         F.when(blocks > 1, F.col("root").cast("string")).otherwise(mixed).alias("part"),
-        F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
+        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
     )
 
     # Candidates grow with the corpus, so their texts are matched by a shuffle at every size.
-    held = rows.join(placed.hint("merge"), F.col("id") == F.col("known")).groupBy("id").agg(
+    same_row = F.col("id").eqNullSafe(F.col("least_id")) & (F.col("digest") == F.col("held_digest"))
+    texts = rows.join(placed.hint("merge"), same_row).groupBy("node").agg(
         F.min("text").alias("text"), *(F.any_value(c).alias(c) for c in ("copies", "blocks", "part", "block"))
     )
     # Each block meets every block of its group, itself included.
-    met = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    met = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        F.col("block").alias("side"), (F.col("block") == F.col("other")).alias("alone"), "id", "copies", "text",
+        F.col("block").alias("side"), (F.col("block") == F.col("other")).alias("alone"), "node", "copies", "text",
     )
-    linked = written(met.groupBy("part", "i", "j").applyInPandas(_compare, f"id {id_type}, near {id_type}, links long"), "links")
-
-    roots = connected_components(spark, linked.select(F.col("id").alias("a"), F.col("near").alias("b")))
-    counts = linked.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links")).join(roots, "node", "left")
-    classes = nodes.select("node", "id", "copies").join(counts.withColumnRenamed("node", "known"), F.col("id") == F.col("known"), "left").select(
-        "node", F.coalesce("root", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    linked = written(met.groupBy("part", "i", "j").applyInPandas(_compare, "node long, near long, links long"), "links")
+
+    roots = connected_components(spark, linked.select(F.col("node").alias("a"), F.col("near").alias("b")))
+    counts = linked.groupBy("node").agg(F.sum("links").alias("links")).where("links > 0")
+    members = written(counts.join(roots, "node").join(nodes.select("node", "least_id"), "node"), "members")
+    least = written(members.groupBy("root").agg(F.min("least_id").alias("class_id"), F.count("*").alias("n")), "classes")
+    named = join_counted(members.select("node", "root", "links"), least, ["root"], members.count())
+    # Nodes without links are classes of their own.
+    classes = nodes.join(named, "node", "left").select(
+        "node", F.when(F.col("root").isNull(), F.col("least_id")).otherwise(F.col("class_id")).alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n"),
     )
-    return described.select("id", "node").join(classes, "node").select(F.col("id").alias(id_col), "class_id", "n_links")
+    return join_counted(described.select("id", "digest", "node"), written(classes, "result"), ["node"], total)
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``class_id`` and ``n_links``.
+
+    ``class_id`` is the least id among the documents connected by links; ``n_links`` counts
+    the documents, copies included, whose similarity with this one is 0.8 or more.
+    Intermediate tables are written to the checkpoint folder while the plan is built.
+    """
+    return _classes(spark, docs, id_col, text_col).select(F.col("id").alias(id_col), "class_id", "n_links")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class the one with the least id stays, and rows without an id."""
-    classes = near_duplicates(spark, docs, id_col, text_col)
-    gone = classes.where(f"`{id_col}` != class_id").select(F.col(id_col).alias("near duplicate id"))
-    return docs.join(gone.hint("merge"), F.col(id_col) == F.col("near duplicate id"), "left_anti")
+    gone = _classes(spark, docs, id_col, text_col).where("id != class_id").select(
+        F.col("id").alias("near duplicate id"), F.col("digest").alias("near duplicate digest")
+    )
+    same_row = (F.col(id_col) == F.col("near duplicate id")) & (F.xxhash64(text_col) == F.col("near duplicate digest"))
+    return docs.join(gone.hint("merge"), same_row, "left_anti")

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindle.llm.frequent_keys import join_counted
 from spindle.session import new_work_dir
 
 #: Pieces in a window.
@@ -70,16 +71,21 @@ def _windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of pieces that later occurrences cover: ``id``, first piece and the piece after the last.
 
-    The windows are written to the checkpoint folder first, so that texts are cut once.
+    The windows are written to the checkpoint folder first, so that texts are cut once. The
+    occurrences of a very frequent window are spread over all tasks.
     """
     spark = docs.sparkSession
     out = new_work_dir(spark, "repeated-windows")
-    windows = _windows(docs, id_col, text_col)
-    windows.write.parquet(out)
-    windows = spark.read.schema(windows.schema).parquet(out)
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{out}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{out}/{name}")
+
+    windows = written(_windows(docs, id_col, text_col), "windows")
     first = windows.groupBy("a", "b").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    repeated = written(first.where("n > 1"), "repeated")
     later = (
-        windows.join(first.where("n > 1").drop("n"), ["a", "b"])
+        join_counted(windows, repeated, ["a", "b"], windows.count())
         .where((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at")))
         .select(
             "id",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spindle.llm.chat import conversation_digests, format_conversations, read_windows
 from spindle.llm.components import connected_components
 from spindle.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, likeness, winnow
+from spindle.llm.frequent_keys import join_counted
 from spindle.llm.jobs import mixed_sources
 from spindle.llm.main_text import RUN, main_text, pages_around, split_page, without_template
 from spindle.llm.mixing import _key_share, mix, plan_mix
@@ -361,6 +362,28 @@ def test_repeated_rows_are_copies_of_a_near_duplicate(spark):
     assert [r.doc_id for r in one_of_each(spark, docs).orderBy("doc_id").collect()] == [1, 3]
 
 
+def test_texts_that_share_an_id_are_each_compared(spark):
+    first, second = prose(1, 200), prose(2, 200)
+    rows = [(5, first, "a"), (5, second, "a"), (7, f"{first} end", "a"), (9, f"{second} end", "a"),
+            (8, prose(3, 200), "a"), (None, f"{prose(3, 200)} end", "a"), (None, prose(4, 200), "a"), (None, f"{prose(4, 200)} end", "a")]
+    found = near_duplicates(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(
+        ["(5, 5, 1)", "(5, 5, 1)", "(7, 5, 1)", "(9, 5, 1)", "(8, 8, 1)", "(None, 8, 1)", "(None, None, 1)", "(None, None, 1)"]
+    )
+    docs = spark.createDataFrame([(3, first, "a"), (5, f"{first} end", "a"), (5, second, "a")], DOCS)
+    assert {r.text for r in one_of_each(spark, docs).collect()} == {first, second}
+
+
+def test_joins_with_frequent_keys(spark, scratch_dir):
+    rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, -1, if(id % 7 = 0, null, id)) as key")
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    rows.write.parquet(f"{scratch_dir}/rows")
+    groups.write.parquet(f"{scratch_dir}/groups")
+    rows, groups = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("rows", "groups"))
+    found = join_counted(rows, groups, ["key"], 5000)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(groups.drop("n"), "key").collect()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.root for r in connected_components(spark, edges).collect()}
