@@ -2,6 +2,12 @@
 
 Each stage is a function of (spark, docs, folder of the corpus tables). Its result is written
 and read back as the next one's documents.
+
+Defined results: null and empty texts are scored like texts without any known feature, by the
+share of good labels; a row without an id is judged by its text, never loses passages and is
+never dropped as a near duplicate; rows repeated under one id go through all stages together;
+equal scores and keys are ordered by id; other columns pass through, except that ``quality``
+is replaced by the score; an empty table gives no sequences.
 """
 
 from __future__ import annotations
