@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from spindle import schemas
 from spindle.plans.machine_load import hourly_load, program_comparison
@@ -41,6 +42,16 @@ def test_hourly_load(spark):
     assert len(found) == 5 and {r.ent_id for r in found} == {1}
 
 
+def test_hourly_load_deals_more_cycles_to_more_tasks(spark):
+    cycles, *dimensions = tables(spark, (1, "02 08:50:00", "02 10:10:00"))
+
+    def tasks(log):
+        plan = hourly_load(log, *dimensions)._jdf.queryExecution().toString()
+        return int(re.search(r"hashpartitioning\(ent_id#\d+L, hour#\d+L, (\d+)\)", plan).group(1))
+
+    assert tasks(cycles.union(cycles).union(cycles)) == 3 * tasks(cycles)
+
+
 def test_program_comparison(spark):
     day = ("02 08:00", "02 09:00")
     found = program_comparison(*tables(
