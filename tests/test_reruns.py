@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -91,6 +92,26 @@ def test_an_unfinished_run_changes_nothing(spark, scratch_dir):
     assert store.days("sheet", days).count() == 3
 
 
+def test_single_requests_share_files_and_the_root_of_daily_runs(spark, scratch_dir):
+    """The files of requested reports don't grow with the tenant-days, and either kind of run replaces the other's."""
+    tables = ReportTables(spark, data_dir("sf0.001"))
+    inputs = ReportInputs.from_tables(tables)
+    ready = run_tenant_reports(spark, tables.report_requests, inputs, scratch_dir).where("status = 'ready'")
+    wanted = {(r.report_date, r.ent_id): (r.summary_rows, r.detail_rows, r.break_rows) for r in ready.collect()}
+    writers = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    files = [f for f in Path(scratch_dir).rglob("part-*.parquet") if "export" in f.parts]
+    assert len(wanted) > writers and len(files) <= 3 * writers
+
+    def held():
+        return {tuple(r)[:2]: tuple(r)[3:] for r in stored_reports(spark, scratch_dir).collect()}
+
+    assert held() == wanted
+    day = dt.date(2026, 3, 10)
+    no_breaks = replace(inputs, worktimes=inputs.worktimes.where("type_cd != 'BRK'"))
+    again = run_daily_reports(spark, trigger(spark, ("again", str(day))), no_breaks, scratch_dir).where("status = 'ready'").collect()
+    assert again and held() == wanted | {(day, r.ent_id): (r.summary_rows, r.detail_rows, 0) for r in again}
+
+
 def test_tenant_reports_run_twice_in_a_root(spark, scratch_dir):
     tables = ReportTables(spark, data_dir("sf0.001"))
     inputs, requests = ReportInputs.from_tables(tables), tables.report_requests.limit(20)
