@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spindle import jobs
 from spindle.plans.detail import cycle_detail, detail_report
+from spindle.plans.store import dealt_by_day
 from spindle.sources.tables import ReportTables
 from tests.conftest import data_dir
 
@@ -53,3 +54,18 @@ def test_whole_rows_are_exchanged_once(spark):
             assert len([node for node in exchanges if "plan_qty" in node]) == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_generated_code_is_short_enough_to_compile(spark):
+    """Java interprets methods above 8,000 bytes for every row instead of compiling them."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    try:
+        plan = dealt_by_day(jobs.detail_report(spark, data_dir("sf0.1")))._jdf.queryExecution().executedPlan()
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        stages = debug.codegenStringSeq(plan)
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+        assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
