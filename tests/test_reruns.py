@@ -92,6 +92,18 @@ def test_an_unfinished_run_changes_nothing(spark, scratch_dir):
     assert store.days("sheet", days).count() == 3
 
 
+def test_replaced_runs_are_not_read(spark, scratch_dir):
+    store, days = ReportStore(spark, scratch_dir), "report_date date, ent_id bigint, row_no int"
+    rows = spark.createDataFrame([(dt.date(2026, 3, 10), ent_id, 1) for ent_id in range(3)], days)
+    runs = [store.new_run() for _ in range(3)]
+    for run, written in zip(runs, (rows, rows, rows.where("ent_id = 0"))):
+        store.write_days(run, "sheet", written)
+        store.commit(run, days=written)
+    held = store.days("sheet", days)
+    assert held.count() == 3
+    assert {run for run in runs for f in held.inputFiles() if f"/sheet/run={run}/" in f} == set(runs[1:])
+
+
 def test_single_requests_share_files_and_the_root_of_daily_runs(spark, scratch_dir):
     """The files of requested reports don't grow with the tenant-days, and either kind of run replaces the other's."""
     tables = ReportTables(spark, data_dir("sf0.001"))
