@@ -104,6 +104,24 @@ def test_replaced_runs_are_not_read(spark, scratch_dir):
     assert {run for run in runs for f in held.inputFiles() if f"/sheet/run={run}/" in f} == set(runs[1:])
 
 
+def test_folders_of_tenants_are_not_listed_one_by_one(spark, scratch_dir):
+    """A run with one date and many tenants is listed by date, together with the dates of other runs."""
+    store, days, tenants = ReportStore(spark, scratch_dir), "report_date date, ent_id bigint, row_no int", 60
+    many_dates = [(dt.date(2026, 3, 1) + dt.timedelta(n), 1, 1) for n in range(33)]
+    for written in (many_dates, [(dt.date(2026, 5, 1), ent_id, 1) for ent_id in range(tenants)]):
+        run, rows = store.new_run(), spark.createDataFrame(written, days)
+        store.write_days(run, "sheet", rows)
+        store.commit(run, days=rows)
+    context = spark.sparkContext
+    context.setJobGroup(scratch_dir, "read")
+    held = store.days("sheet", days)
+    context.setJobGroup("", "")
+    assert held.count() == len(many_dates) + tenants
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch_dir) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < tenants
+
+
 def test_single_requests_share_files_and_the_root_of_daily_runs(spark, scratch_dir):
     """The files of requested reports don't grow with the tenant-days, and either kind of run replaces the other's."""
     tables = ReportTables(spark, data_dir("sf0.001"))
